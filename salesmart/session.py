@@ -64,7 +64,8 @@ def enable_checkpoints(spark: SparkSession) -> str:
     return path
 
 
-def local_test_session(checkpoint_dir: str, partitions: int = 8) -> SparkSession:
+def local_test_session(checkpoint_dir: str, partitions: int = 8,
+                       driver_memory: str = "4g") -> SparkSession:
     """A ``local[*]`` session for tests; the caller supplies a fresh folder.
 
     The folder is used only when the environment names no checkpoint folder.
@@ -72,6 +73,7 @@ def local_test_session(checkpoint_dir: str, partitions: int = 8) -> SparkSession
     builder = SparkSession.builder.master("local[*]").appName("salesmart-tests")
     conf = dict(DEFAULT_CONF)
     conf["spark.sql.shuffle.partitions"] = str(partitions)
+    conf["spark.driver.memory"] = driver_memory
     for key, value in conf.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
