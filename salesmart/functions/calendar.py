@@ -46,3 +46,12 @@ def quarter_index(year: Column | str, quarter: Column | str) -> Column:
     y = F.col(year) if isinstance(year, str) else year
     q = F.col(quarter) if isinstance(quarter, str) else quarter
     return y * 4 + q - 1
+
+
+def local_time(value) -> Column:
+    """A wall-clock time literal (``timestamp_ntz``), independent of the session time zone.
+
+    Accepts a ``datetime`` or text such as ``'2025-07-01 00:00:00'``.
+    """
+    text = value.isoformat(sep=" ") if hasattr(value, "isoformat") else str(value)
+    return F.lit(text).cast("timestamp_ntz")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import format_amount, period_label, quarter_index, ratio_half_even
-from salesmart.operators import pivot_sum, top_k
+from salesmart.operators import combine_single_rows, pivot_sum, top_k, with_scalars
 
 MONEY = T.DecimalType(22, 2)
 
@@ -45,24 +45,6 @@ def best_row(measure: str, ties: list[str], name: str = "best") -> Column:
                           F.col(measure).alias("value"))).alias(name)
 
 
-def combine_single_rows(*frames: DataFrame) -> DataFrame:
-    """Place one-row frames side by side.
-
-    Every input but the last must be a global aggregate (exactly one row);
-    they are joined on a constant key, so the result has as many rows as the
-    last input.
-    """
-    out = frames[0].withColumn("__one", F.lit(1))
-    for frame in frames[1:]:
-        out = out.join(frame.withColumn("__one", F.lit(1)), "__one", "inner")
-    return out.drop("__one")
-
-
-def with_scalars(df: DataFrame, one_row: DataFrame) -> DataFrame:
-    """Attach the columns of a one-row global aggregate to every row of ``df``."""
-    return combine_single_rows(one_row, df)
-
-
 def yearly_revenue(sales: DataFrame) -> DataFrame:
     return (sales.where(F.col("year").isNotNull()).groupBy("year")
             .agg(F.sum("total_revenue").alias("revenue")))

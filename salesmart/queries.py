@@ -10,12 +10,20 @@ unless a target is given.
 
 from __future__ import annotations
 
+import hashlib
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
+from salesmart.plans import analytics, customers, incremental, quality, reconcile, refresh
 from salesmart.plans import mart as mart_plans
-from salesmart.plans import reports, staging
+from salesmart.plans import render, reports, staging
+from salesmart.session import shared_dir
 from salesmart.sources import Sources
 
+# Load time after which film payments count as late in the incremental queries.
+LATE_CUTOFF = "2025-07-01 00:00:00"
+
 
 def _sources(spark: SparkSession, root: str) -> Sources:
     return Sources.from_root(spark, root)
@@ -33,6 +41,16 @@ def _customers(spark: SparkSession, root: str) -> DataFrame:
     return mart_plans.denormalize_customers(_mart(spark, root))
 
 
+def _work_dir(spark: SparkSession, job: str, root: str, fresh: bool) -> str:
+    """A folder for a writing job under the shared folder.
+
+    ``fresh`` gives every run its own folder; otherwise the folder is stable
+    per source root, so reruns find (and build on) earlier versions.
+    """
+    tag = uuid.uuid4().hex if fresh else hashlib.sha1(root.encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/salesmart/{job}/{tag}"
+
+
 # ------------------------------------------------------------------ staging
 
 def ingest_film_payments(spark: SparkSession, root: str) -> DataFrame:
@@ -155,3 +173,151 @@ def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
     m = _mart(spark, root)
     return reports.headline_metrics(mart_plans.denormalize_sales(m),
                                     mart_plans.denormalize_customers(m))
+
+
+# ------------------------------------------------------------------ quality
+
+def validate_mart_columns(spark: SparkSession, root: str) -> DataFrame:
+    return quality.validate_mart_columns(_mart(spark, root))
+
+
+def check_mart_primary_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_mart_primary_keys(_mart(spark, root))
+
+
+def check_mart_foreign_keys(spark: SparkSession, root: str) -> DataFrame:
+    return quality.check_mart_foreign_keys(_mart(spark, root))
+
+
+def preview_source_table(spark: SparkSession, root: str) -> DataFrame:
+    return quality.preview_source_table(_sources(spark, root), 5)
+
+
+def country_spelling_conflicts(spark: SparkSession, root: str) -> DataFrame:
+    return quality.country_spelling_conflicts(_sources(spark, root))
+
+
+def source_duplicate_rows(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_duplicate_rows(_sources(spark, root))
+
+
+def source_orphan_references(spark: SparkSession, root: str) -> DataFrame:
+    return quality.source_orphan_references(_sources(spark, root))
+
+
+def unplaceable_sales(spark: SparkSession, root: str) -> DataFrame:
+    return quality.unplaceable_sales(_sources(spark, root))
+
+
+def invoice_total_mismatch(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invoice_total_mismatch(_sources(spark, root))
+
+
+def invoices_without_lines(spark: SparkSession, root: str) -> DataFrame:
+    return quality.invoices_without_lines(_sources(spark, root))
+
+
+# ---------------------------------------------------------------- customers
+
+def registered_vs_buying_customers(spark: SparkSession, root: str) -> DataFrame:
+    return customers.registered_vs_buying_customers(_sources(spark, root))
+
+
+def billing_vs_home_country(spark: SparkSession, root: str) -> DataFrame:
+    return customers.billing_vs_home_country(_sources(spark, root))
+
+
+def top_customers_by_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return customers.top_customers_by_revenue(_sources(spark, root))
+
+
+def customer_purchase_profile(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_purchase_profile(_sources(spark, root))
+
+
+def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_value_segments(_sources(spark, root))
+
+
+# ------------------------------------------------------------ reconciliation
+
+def reconcile_customer_count(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return reconcile.reconcile_customer_count(src, mart_plans.mart_from_sources(src))
+
+
+def reconcile_total_revenue(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return reconcile.reconcile_total_revenue(src, mart_plans.mart_from_sources(src))
+
+
+def reconcile_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return reconcile.reconcile_channel_revenue(src, mart_plans.mart_from_sources(src))
+
+
+def reconcile_top_year_country(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return reconcile.reconcile_top_year_country(src, mart_plans.mart_from_sources(src))
+
+
+def reconcile_top_units(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return reconcile.reconcile_top_units(src, mart_plans.mart_from_sources(src))
+
+
+def reconcile_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return reconcile.reconcile_daily_revenue(src, mart_plans.mart_from_sources(src))
+
+
+def reconciliation_suite(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    target = _work_dir(spark, "reconciliation", root, fresh=True)
+    return reconcile.run_reconciliation_suite(src, mart_plans.mart_from_sources(src), target)
+
+
+def attribution_path_comparison(spark: SparkSession, root: str) -> DataFrame:
+    return reconcile.attribution_path_comparison(_sources(spark, root))
+
+
+# --------------------------------------------------------- publish and load
+
+def refresh_sales_mart(spark: SparkSession, root: str) -> DataFrame:
+    target = _work_dir(spark, "mart", root, fresh=False)
+    return refresh.refresh_sales_mart(_sources(spark, root), target)
+
+
+def render_business_report(spark: SparkSession, root: str) -> DataFrame:
+    mart_dir = _work_dir(spark, "mart", root, fresh=False)
+    refresh.refresh_sales_mart(_sources(spark, root), mart_dir).collect()
+    published = refresh.read_published_mart(spark, mart_dir)
+    return render.render_business_report(
+        spark, mart_plans.denormalize_sales(published),
+        mart_plans.denormalize_customers(published),
+        _work_dir(spark, "report", root, fresh=True))
+
+
+def late_arriving_payments(spark: SparkSession, root: str) -> DataFrame:
+    return incremental.late_arriving_payments(_sources(spark, root), LATE_CUTOFF)
+
+
+def merge_late_sales_into_mart(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    state = _work_dir(spark, "incremental", root, fresh=True)
+    incremental.build_base(src, LATE_CUTOFF, state)
+    return incremental.merge_late_payments(src, state, LATE_CUTOFF)
+
+
+# ---------------------------------------------------------------- analytics
+
+def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_distinct_customers(_sources(spark, root))
+
+
+def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.approx_payment_quantiles(_sources(spark, root))
+
+
+def forecast_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
+    return analytics.forecast_quarterly_revenue(reports.quarterly_revenue_series(_sales(spark, root)))
