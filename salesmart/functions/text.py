@@ -30,11 +30,24 @@ def fold_spelling(value: str | None) -> str | None:
     return unicodedata.normalize("NFC", value).strip().casefold()
 
 
-@F.pandas_udf(T.StringType())
-def spelling_key(values: pd.Series) -> pd.Series:
-    """Vectorised :func:`fold_spelling`.
+def _spelling_key_udf():
+    # Built inside a function so the UDF is shipped to Python workers by
+    # value and needs no import of this package there.
+    def fold(values: pd.Series) -> pd.Series:
+        import unicodedata as ud
+
+        return values.map(
+            lambda v: None if v is None else ud.normalize("NFC", v).strip().casefold())
+
+    return F.pandas_udf(fold, T.StringType())
+
+
+def spelling_key(col: Column | str) -> Column:
+    """Vectorised :func:`fold_spelling` as a column expression.
 
     Spark has no Unicode normalisation or full case folding, so this runs in
-    Python; callers apply it to distinct values only, never per sale.
+    Python (Arrow batches); callers apply it to distinct values only, never
+    per sale.
     """
-    return values.map(fold_spelling)
+    c = F.col(col) if isinstance(col, str) else col
+    return _spelling_key_udf()(c)

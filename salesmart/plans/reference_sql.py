@@ -354,6 +354,314 @@ SELECT CAST((SELECT year FROM best_y) AS INTEGER) AS best_year,
        CAST((SELECT MAX(year) FROM yrs) AS INTEGER) AS latest_year,
        CAST((SELECT CASE WHEN COUNT(*) = 2 THEN MIN(year) END FROM yrs) AS INTEGER) AS previous_year"""
 
+# ------------------------------------------------------------------ quality
+
+CHECK_MART_PRIMARY_KEYS = WITH_MART + """,
+k AS (
+  SELECT 'dim_date' AS t, 'date_id' AS kc, COUNT(*) AS rc, COUNT(DISTINCT date_id) AS dk,
+         (SELECT COUNT(*) FROM (SELECT date_id FROM dim_date GROUP BY 1 HAVING COUNT(*) > 1)) AS dup
+  FROM dim_date
+  UNION ALL SELECT 'dim_country', 'country_id', COUNT(*), COUNT(DISTINCT country_id), 0 FROM dim_country
+  UNION ALL SELECT 'dim_channel', 'channel_id', COUNT(*), COUNT(DISTINCT channel_id), 0 FROM dim_channel
+  UNION ALL SELECT 'fact_sales', 'fact_sales_id', COUNT(*), COUNT(DISTINCT fact_sales_id), 0 FROM fact_sales
+  UNION ALL SELECT 'fact_customer', 'customer_country_id,channel_id', COUNT(*),
+    COUNT(DISTINCT (customer_country_id, channel_id)), 0 FROM fact_customer
+  UNION ALL SELECT 'dim_date', 'date_val', COUNT(*), COUNT(DISTINCT date_val), 0 FROM dim_date
+  UNION ALL SELECT 'dim_country', 'country_name', COUNT(*), COUNT(DISTINCT country_name), 0 FROM dim_country
+  UNION ALL SELECT 'dim_channel', 'channel', COUNT(*), COUNT(DISTINCT channel), 0 FROM dim_channel
+  UNION ALL SELECT 'fact_sales', 'date_id,store_country_id,channel_id', COUNT(*),
+    COUNT(DISTINCT (date_id, store_country_id, channel_id)), 0 FROM fact_sales)
+SELECT t AS table_name, kc AS key_columns, CAST(rc AS BIGINT) AS row_count,
+       CAST(dk AS BIGINT) AS distinct_keys, CAST(dup AS BIGINT) AS duplicated_keys
+FROM k"""
+
+CHECK_MART_FOREIGN_KEYS = WITH_MART + """
+SELECT 'fact_sales.date_id' AS relation, CAST(COUNT(*) AS BIGINT) AS checked_rows,
+       CAST(COUNT(*) FILTER (WHERE date_id NOT IN (SELECT date_id FROM dim_date)
+                             OR date_id IS NULL) AS BIGINT) AS orphan_rows FROM fact_sales
+UNION ALL SELECT 'fact_sales.store_country_id', COUNT(*), COUNT(*) FILTER (
+  WHERE store_country_id NOT IN (SELECT country_id FROM dim_country) OR store_country_id IS NULL)
+  FROM fact_sales
+UNION ALL SELECT 'fact_sales.channel_id', COUNT(*), COUNT(*) FILTER (
+  WHERE channel_id NOT IN (SELECT channel_id FROM dim_channel) OR channel_id IS NULL) FROM fact_sales
+UNION ALL SELECT 'fact_customer.customer_country_id', COUNT(*), COUNT(*) FILTER (
+  WHERE customer_country_id NOT IN (SELECT country_id FROM dim_country)
+     OR customer_country_id IS NULL) FROM fact_customer
+UNION ALL SELECT 'fact_customer.channel_id', COUNT(*), COUNT(*) FILTER (
+  WHERE channel_id NOT IN (SELECT channel_id FROM dim_channel) OR channel_id IS NULL)
+  FROM fact_customer"""
+
+PREVIEW_SOURCE_TABLE = """
+SELECT DISTINCT * FROM film_payment
+WHERE payment_id IN (SELECT DISTINCT payment_id FROM film_payment ORDER BY payment_id LIMIT 5)"""
+
+COUNTRY_SPELLING_CONFLICTS = """
+WITH vals AS (
+  SELECT country AS variant, 'film_country' AS source, COUNT(*) AS occurrences
+  FROM film_country WHERE country IS NOT NULL AND country <> '' GROUP BY 1
+  UNION ALL
+  SELECT country, 'music_customers', COUNT(*)
+  FROM music_customers WHERE country IS NOT NULL AND country <> '' GROUP BY 1
+  UNION ALL
+  SELECT billing_country, 'music_invoices', COUNT(DISTINCT invoice_id)
+  FROM music_invoices WHERE billing_country IS NOT NULL AND billing_country <> '' GROUP BY 1),
+keyed AS (SELECT *, lower(trim(nfc_normalize(variant))) AS norm_key FROM vals),
+conflicted AS (SELECT norm_key FROM keyed GROUP BY 1 HAVING COUNT(DISTINCT variant) >= 2)
+SELECT norm_key, variant, source, CAST(occurrences AS BIGINT) AS occurrences
+FROM keyed WHERE norm_key IN (SELECT norm_key FROM conflicted)"""
+
+
+def _duplicates(table: str, key: str) -> str:
+    return f"""
+SELECT '{table}' AS table_name, CAST(SUM(n) AS BIGINT) AS total_rows,
+       CAST(COUNT(*) AS BIGINT) AS distinct_keys,
+       CAST(COUNT(*) FILTER (WHERE n > 1) AS BIGINT) AS repeated_keys,
+       CAST(SUM(n) - COUNT(*) AS BIGINT) AS surplus_rows,
+       CAST(COUNT(*) FILTER (WHERE v > 1) AS BIGINT) AS conflicting_keys
+FROM (SELECT {key}, COUNT(*) AS n,
+             (SELECT COUNT(*) FROM (SELECT DISTINCT * FROM {table} x WHERE x.{key} = t.{key})) AS v
+      FROM {table} t GROUP BY {key})"""
+
+
+SOURCE_DUPLICATE_ROWS = "\nUNION ALL".join([
+    _duplicates("film_payment", "payment_id"), _duplicates("film_rental", "rental_id"),
+    _duplicates("film_customer", "customer_id"), _duplicates("music_invoices", "invoice_id"),
+    _duplicates("music_invoice_items", "invoice_line_id"),
+    _duplicates("music_customers", "customer_id")])
+
+
+def _orphans(child: str, col: str, parent: str, child_key: str, parent_key: str) -> str:
+    return f"""
+SELECT '{child}.{col}' AS relation, CAST(COUNT(*) AS BIGINT) AS children,
+       CAST(COUNT(*) FILTER (WHERE ref IS NULL) AS BIGINT) AS null_refs,
+       CAST(COUNT(*) FILTER (WHERE ref IS NOT NULL AND ref NOT IN
+            (SELECT {parent_key} FROM {parent} WHERE {parent_key} IS NOT NULL)) AS BIGINT)
+         AS orphan_refs
+FROM (SELECT DISTINCT {child_key}, {col} AS ref FROM {child})"""
+
+
+SOURCE_ORPHAN_REFERENCES = "\nUNION ALL".join([
+    _orphans("film_payment", "customer_id", "film_customer", "payment_id", "customer_id"),
+    _orphans("film_payment", "staff_id", "film_staff", "payment_id", "staff_id"),
+    _orphans("film_payment", "rental_id", "film_rental", "payment_id", "rental_id"),
+    _orphans("film_rental", "inventory_id", "film_inventory", "rental_id", "inventory_id"),
+    _orphans("film_rental", "customer_id", "film_customer", "rental_id", "customer_id"),
+    _orphans("film_staff", "store_id", "film_store", "staff_id", "store_id"),
+    _orphans("film_customer", "address_id", "film_address", "customer_id", "address_id"),
+    _orphans("film_address", "city_id", "film_city", "address_id", "city_id"),
+    _orphans("film_city", "country_id", "film_country", "city_id", "country_id"),
+    _orphans("music_invoices", "customer_id", "music_customers", "invoice_id", "customer_id"),
+    _orphans("music_invoice_items", "invoice_id", "music_invoices", "invoice_line_id",
+             "invoice_id")])
+
+UNPLACEABLE_SALES = "WITH" + ",".join([FILM_PAY, MUSIC_INV]) + """,
+film_reason AS (
+  SELECT p.amount,
+    CASE WHEN p.payment_date IS NULL THEN 'no_date'
+         WHEN st.staff_id IS NULL THEN 'no_staff'
+         WHEN s.store_id IS NULL THEN 'no_store'
+         WHEN a.address_id IS NULL OR ci.city_id IS NULL THEN 'no_address'
+         WHEN co.country_id IS NULL THEN 'no_country' END AS reason
+  FROM film_pay p
+  LEFT JOIN film_staff st ON p.staff_id = st.staff_id
+  LEFT JOIN film_store s ON st.store_id = s.store_id
+  LEFT JOIN film_address a ON s.address_id = a.address_id
+  LEFT JOIN film_city ci ON a.city_id = ci.city_id
+  LEFT JOIN film_country co ON ci.country_id = co.country_id),
+music_reason AS (
+  SELECT i.total,
+    CASE WHEN u.invoice_id IS NULL THEN 'no_lines'
+         WHEN i.billing_country IS NULL OR i.billing_country = '' THEN 'no_country' END AS reason
+  FROM music_inv i LEFT JOIN inv_units u ON i.invoice_id = u.invoice_id)
+SELECT 'film' AS channel, reason, CAST(COUNT(*) AS BIGINT) AS sales,
+       CAST(SUM(amount) AS DECIMAL(22,2)) AS revenue
+FROM film_reason WHERE reason IS NOT NULL GROUP BY reason
+UNION ALL
+SELECT 'music', reason, COUNT(*), SUM(total) FROM music_reason WHERE reason IS NOT NULL
+GROUP BY reason"""
+
+INVOICE_TOTAL_MISMATCH = "WITH" + MUSIC_INV + """
+SELECT i.invoice_id, i.total, CAST(u.line_total AS DECIMAL(22,2)) AS line_total,
+       CAST(i.total - u.line_total AS DECIMAL(22,2)) AS difference
+FROM music_inv i JOIN inv_units u ON i.invoice_id = u.invoice_id
+WHERE i.total <> u.line_total"""
+
+INVOICES_WITHOUT_LINES = "WITH" + MUSIC_INV + """
+SELECT invoice_id, customer_id, CAST(invoice_date AS DATE) AS invoice_day, billing_country, total
+FROM music_inv WHERE invoice_id NOT IN (SELECT invoice_id FROM music_invoice_items
+                                        WHERE invoice_id IS NOT NULL)"""
+
+# ---------------------------------------------------------------- customers
+
+REGISTERED_VS_BUYING_CUSTOMERS = "WITH" + CUSTOMER_HOME + """
+SELECT 'film' AS channel, country, CAST(COUNT(*) AS BIGINT) AS registered,
+       CAST(COUNT(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM film_payment))
+            AS BIGINT) AS buying
+FROM customer_home GROUP BY country
+UNION ALL
+SELECT 'music', country, COUNT(*),
+       COUNT(*) FILTER (WHERE customer_id IN (SELECT customer_id FROM music_invoices))
+FROM music_customers WHERE country IS NOT NULL AND country <> '' GROUP BY country"""
+
+BILLING_VS_HOME_COUNTRY = "WITH" + MUSIC_INV + """
+SELECT c.country AS home_country, i.billing_country, CAST(COUNT(*) AS BIGINT) AS invoices,
+       CAST(SUM(i.total) AS DECIMAL(22,2)) AS revenue
+FROM music_inv i JOIN music_customers c ON i.customer_id = c.customer_id
+WHERE c.country IS DISTINCT FROM i.billing_country
+GROUP BY 1, 2"""
+
+TOP_CUSTOMERS_BY_REVENUE = "WITH" + ",".join([FILM_PAY, MUSIC_INV]) + """,
+per AS (
+  SELECT 'film' AS channel, customer_id, SUM(amount) AS revenue, COUNT(*) AS sales
+  FROM film_pay GROUP BY customer_id
+  UNION ALL
+  SELECT 'music', customer_id, SUM(total), COUNT(*) FROM music_inv GROUP BY customer_id),
+r AS (SELECT *, row_number() OVER (PARTITION BY channel ORDER BY revenue DESC, customer_id) AS rnk
+      FROM per)
+SELECT channel, CAST(rnk AS INTEGER) AS rank, customer_id, CAST(revenue AS DECIMAL(22,2)) AS revenue,
+       CAST(sales AS BIGINT) AS sales
+FROM r WHERE rnk <= 10"""
+
+CUSTOMER_PURCHASE_PROFILE = "WITH" + ",".join([FILM_PAY, MUSIC_INV]) + """
+SELECT 'film' AS channel, customer_id, MAX(CAST(payment_date AS DATE)) AS last_purchase,
+       CAST(COUNT(*) AS BIGINT) AS purchases, CAST(SUM(amount) AS DECIMAL(22,2)) AS revenue
+FROM film_pay WHERE payment_date IS NOT NULL GROUP BY customer_id
+UNION ALL
+SELECT 'music', customer_id, MAX(CAST(invoice_date AS DATE)), COUNT(*), SUM(total)
+FROM music_inv GROUP BY customer_id"""
+
+# ----------------------------------------------------------- reconciliation
+
+_SOURCE_REVENUE = """
+src_film AS (SELECT COALESCE(SUM(amount), 0) AS v FROM film_pay WHERE staff_id IS NOT NULL),
+src_music AS (SELECT COALESCE(SUM(total), 0) AS v FROM music_inv)"""
+
+RECONCILE_CUSTOMER_COUNT = WITH_MART + """,
+s AS (SELECT (SELECT COUNT(*) FROM customer_home WHERE country = 'USA')
+           + (SELECT COUNT(*) FROM music_customers WHERE country = 'USA') AS v),
+m AS (SELECT COALESCE(SUM(num_customers), 0) AS v FROM customers WHERE customer_country = 'USA')
+SELECT 'customer_count' AS check_name, 'USA' AS country, CAST(s.v AS BIGINT) AS source_value,
+       CAST(m.v AS BIGINT) AS mart_value, CAST(abs(s.v - m.v) AS BIGINT) AS abs_diff,
+       CASE WHEN s.v <> 0 THEN abs(s.v - m.v) / CAST(s.v AS DOUBLE) END AS rel_diff,
+       CASE WHEN (s.v <> 0 AND abs(s.v - m.v) / CAST(s.v AS DOUBLE) <= 0.10)
+              OR (s.v = 0 AND m.v = 0) THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM s, m"""
+
+RECONCILE_TOTAL_REVENUE = WITH_MART + "," + _SOURCE_REVENUE + """,
+t AS (SELECT (SELECT v FROM src_film) + (SELECT v FROM src_music) AS s,
+             (SELECT COALESCE(SUM(total_revenue), 0) FROM fact_sales) AS m)
+SELECT 'total_revenue' AS check_name, CAST(s AS DECIMAL(22,2)) AS source_value,
+       CAST(m AS DECIMAL(22,2)) AS mart_value, CAST(abs(s - m) AS DECIMAL(22,2)) AS abs_diff,
+       CASE WHEN s <> 0 THEN CAST(abs(s - m) AS DOUBLE) / abs(CAST(s AS DOUBLE)) END AS rel_diff,
+       CASE WHEN abs(s - m) <= 0.01 THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM t"""
+
+RECONCILE_CHANNEL_REVENUE = WITH_MART + "," + _SOURCE_REVENUE + """,
+t AS (
+  SELECT 'film' AS channel, (SELECT v FROM src_film) AS s,
+         (SELECT COALESCE(SUM(total_revenue), 0) FROM fact_sales WHERE channel_id = 1) AS m
+  UNION ALL
+  SELECT 'music', (SELECT v FROM src_music),
+         (SELECT COALESCE(SUM(total_revenue), 0) FROM fact_sales WHERE channel_id = 2))
+SELECT 'channel_revenue' AS check_name, channel, CAST(s AS DECIMAL(22,2)) AS source_value,
+       CAST(m AS DECIMAL(22,2)) AS mart_value, CAST(abs(s - m) AS DECIMAL(22,2)) AS abs_diff,
+       CASE WHEN s <> 0 THEN CAST(abs(s - m) AS DOUBLE) / abs(CAST(s AS DOUBLE)) END AS rel_diff,
+       CASE WHEN abs(s - m) <= 0.01 THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM t"""
+
+RECONCILE_TOP_YEAR_COUNTRY = WITH_MART + "," + ITEM_COUNTRY + """,
+src_pairs AS (
+  SELECT year(p.payment_date) AS year, ic.country, p.amount AS v
+  FROM film_pay p JOIN item_country ic ON p.rental_id = ic.rental_id
+  WHERE p.payment_date IS NOT NULL
+  UNION ALL
+  SELECT year(invoice_date), billing_country, total FROM music_inv
+  WHERE billing_country IS NOT NULL AND billing_country <> ''),
+sb AS (SELECT year, country, SUM(v) AS rev FROM src_pairs GROUP BY 1, 2
+       ORDER BY rev DESC, year, country LIMIT 1),
+mb AS (SELECT year, store_country AS country, SUM(total_revenue) AS rev FROM sales GROUP BY 1, 2
+       ORDER BY rev DESC, year, country LIMIT 1)
+SELECT 'top_year_country' AS check_name, CAST(sb.year AS INTEGER) AS source_year,
+       sb.country AS source_country, CAST(sb.rev AS DECIMAL(22,2)) AS source_value,
+       CAST(mb.year AS INTEGER) AS mart_year, mb.country AS mart_country,
+       CAST(mb.rev AS DECIMAL(22,2)) AS mart_value,
+       CAST(abs(sb.rev - mb.rev) AS DOUBLE) / CAST(sb.rev AS DOUBLE) AS rel_diff,
+       CASE WHEN sb.year = mb.year AND sb.country = mb.country
+             AND CAST(abs(sb.rev - mb.rev) AS DOUBLE) / CAST(sb.rev AS DOUBLE) <= 0.05
+            THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM sb, mb"""
+
+RECONCILE_TOP_UNITS = WITH_MART + "," + ITEM_COUNTRY + """,
+y AS (SELECT MAX(year) AS y FROM dim_date),
+src_units AS (
+  SELECT ic.country, COUNT(*) AS units
+  FROM film_pay p JOIN item_country ic ON p.rental_id = ic.rental_id, y
+  WHERE p.payment_date IS NOT NULL AND year(p.payment_date) = y.y AND month(p.payment_date) <= 3
+  GROUP BY 1
+  UNION ALL
+  SELECT i.billing_country, SUM(u.units)
+  FROM music_inv i JOIN inv_units u ON i.invoice_id = u.invoice_id, y
+  WHERE year(i.invoice_date) = y.y AND month(i.invoice_date) <= 3
+    AND i.billing_country IS NOT NULL AND i.billing_country <> ''
+  GROUP BY 1),
+sb AS (SELECT country, SUM(units) AS units FROM src_units GROUP BY 1
+       ORDER BY units DESC, country LIMIT 1),
+mb AS (SELECT store_country AS country, SUM(total_units) AS units FROM sales, y
+       WHERE year = y.y AND quarter = 1 GROUP BY 1 ORDER BY units DESC, country LIMIT 1)
+SELECT 'top_units' AS check_name, CAST(y.y AS INTEGER) AS period_year, sb.country AS source_country,
+       CAST(sb.units AS BIGINT) AS source_value, mb.country AS mart_country,
+       CAST(mb.units AS BIGINT) AS mart_value, CAST(abs(sb.units - mb.units) AS BIGINT) AS abs_diff,
+       CASE WHEN upper(sb.country) = upper(mb.country) AND abs(sb.units - mb.units) <= 1
+            THEN 'PASS' ELSE 'FAIL' END AS verdict
+FROM y, sb, mb"""
+
+RECONCILE_DAILY_REVENUE = WITH_MART + """,
+s AS (SELECT CAST(payment_date AS DATE) AS d, SUM(amount) AS v FROM film_pay
+      WHERE payment_date IS NOT NULL GROUP BY 1),
+m AS (SELECT date_val AS d, SUM(total_revenue) AS v FROM sales WHERE channel = 'film' GROUP BY 1)
+SELECT COALESCE(s.d, m.d) AS sale_day, CAST(s.v AS DECIMAL(22,2)) AS source_value,
+       CAST(m.v AS DECIMAL(22,2)) AS mart_value,
+       CAST(abs(COALESCE(s.v, 0) - COALESCE(m.v, 0)) AS DECIMAL(22,2)) AS abs_diff
+FROM s FULL JOIN m ON s.d = m.d
+WHERE abs(COALESCE(s.v, 0) - COALESCE(m.v, 0)) > 0.01"""
+
+ATTRIBUTION_PATH_COMPARISON = "WITH" + ",".join([FILM_PAY, STAFF_COUNTRY, ITEM_COUNTRY]) + """,
+staff AS (SELECT year(p.payment_date) AS year, sc.country, SUM(p.amount) AS v
+          FROM film_pay p JOIN staff_country sc ON p.staff_id = sc.staff_id
+          WHERE p.payment_date IS NOT NULL GROUP BY 1, 2),
+item AS (SELECT year(p.payment_date) AS year, ic.country, SUM(p.amount) AS v
+         FROM film_pay p JOIN item_country ic ON p.rental_id = ic.rental_id
+         WHERE p.payment_date IS NOT NULL GROUP BY 1, 2)
+SELECT CAST(COALESCE(s.year, i.year) AS INTEGER) AS year, COALESCE(s.country, i.country) AS country,
+       CAST(COALESCE(s.v, 0) AS DECIMAL(22,2)) AS staff_path_revenue,
+       CAST(COALESCE(i.v, 0) AS DECIMAL(22,2)) AS item_path_revenue,
+       CAST(COALESCE(s.v, 0) - COALESCE(i.v, 0) AS DECIMAL(22,2)) AS difference
+FROM staff s FULL JOIN item i ON s.year = i.year AND s.country = i.country"""
+
+# -------------------------------------------------------------- incremental
+
+LATE_ARRIVING_PAYMENTS = "WITH" + ",".join([FILM_PAY, STAFF_COUNTRY]) + """
+SELECT CAST(p.payment_date AS DATE) AS sale_day, sc.country AS store_country,
+       CAST(COUNT(*) AS BIGINT) AS late_payments, CAST(SUM(p.amount) AS DECIMAL(22,2)) AS late_revenue
+FROM film_pay p LEFT JOIN staff_country sc ON p.staff_id = sc.staff_id
+WHERE p.last_update >= TIMESTAMP '2025-07-01 00:00:00'
+  AND p.payment_date < TIMESTAMP '2025-07-01 00:00:00'
+GROUP BY 1, 2"""
+
+MERGE_LATE_SALES_INTO_MART = WITH_MART + """
+SELECT d.date_val, c.country_name AS store_country, ch.channel, f.total_revenue, f.average_revenue,
+       f.total_units, f.average_units, f.num_customers, f.min_units, f.max_units
+FROM fact_sales f JOIN dim_date d ON f.date_id = d.date_id
+JOIN dim_country c ON f.store_country_id = c.country_id
+JOIN dim_channel ch ON f.channel_id = ch.channel_id"""
+
+REFRESH_SALES_MART = WITH_MART + """
+SELECT 'dim_country' AS table_name, CAST(COUNT(*) AS BIGINT) AS row_count FROM dim_country
+UNION ALL SELECT 'dim_date', COUNT(*) FROM dim_date
+UNION ALL SELECT 'dim_channel', COUNT(*) FROM dim_channel
+UNION ALL SELECT 'fact_sales', COUNT(*) FROM fact_sales
+UNION ALL SELECT 'fact_customer', COUNT(*) FROM fact_customer"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY: dict[str, str] = {
     "ingest_film_payments": INGEST_FILM_PAYMENTS,
@@ -383,4 +691,27 @@ BY_QUERY: dict[str, str] = {
     "revenue_rollup_by_period": REVENUE_ROLLUP_BY_PERIOD,
     "top_countries_by_units": TOP_COUNTRIES_BY_UNITS,
     "headline_metrics": HEADLINE_METRICS,
+    "check_mart_primary_keys": CHECK_MART_PRIMARY_KEYS,
+    "check_mart_foreign_keys": CHECK_MART_FOREIGN_KEYS,
+    "preview_source_table": PREVIEW_SOURCE_TABLE,
+    "country_spelling_conflicts": COUNTRY_SPELLING_CONFLICTS,
+    "source_duplicate_rows": SOURCE_DUPLICATE_ROWS,
+    "source_orphan_references": SOURCE_ORPHAN_REFERENCES,
+    "unplaceable_sales": UNPLACEABLE_SALES,
+    "invoice_total_mismatch": INVOICE_TOTAL_MISMATCH,
+    "invoices_without_lines": INVOICES_WITHOUT_LINES,
+    "registered_vs_buying_customers": REGISTERED_VS_BUYING_CUSTOMERS,
+    "billing_vs_home_country": BILLING_VS_HOME_COUNTRY,
+    "top_customers_by_revenue": TOP_CUSTOMERS_BY_REVENUE,
+    "customer_purchase_profile": CUSTOMER_PURCHASE_PROFILE,
+    "reconcile_customer_count": RECONCILE_CUSTOMER_COUNT,
+    "reconcile_total_revenue": RECONCILE_TOTAL_REVENUE,
+    "reconcile_channel_revenue": RECONCILE_CHANNEL_REVENUE,
+    "reconcile_top_year_country": RECONCILE_TOP_YEAR_COUNTRY,
+    "reconcile_top_units": RECONCILE_TOP_UNITS,
+    "reconcile_daily_revenue": RECONCILE_DAILY_REVENUE,
+    "attribution_path_comparison": ATTRIBUTION_PATH_COMPARISON,
+    "late_arriving_payments": LATE_ARRIVING_PAYMENTS,
+    "merge_late_sales_into_mart": MERGE_LATE_SALES_INTO_MART,
+    "refresh_sales_mart": REFRESH_SALES_MART,
 }
