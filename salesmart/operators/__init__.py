@@ -2,7 +2,7 @@
 
 from salesmart.operators.dedup import collapse_copies
 from salesmart.operators.joins import BROADCAST_ROW_LIMIT, Hop, broadcast_if_small, resolve_chain
-from salesmart.operators.materialize import checkpointed
+from salesmart.operators.materialize import checkpointed, run_concurrently
 from salesmart.operators.keys import grouped_position_key, position_key
 from salesmart.operators.ranking import arg_max, rank_all, top_k, top_k_per_group
 from salesmart.operators.reshape import pivot_sum, row_total, unpivot
@@ -11,5 +11,5 @@ from salesmart.operators.scalars import combine_single_rows, with_scalars
 __all__ = [
     "BROADCAST_ROW_LIMIT", "Hop", "arg_max", "broadcast_if_small", "checkpointed", "collapse_copies",
     "grouped_position_key", "pivot_sum", "position_key", "rank_all", "resolve_chain",
-    "row_total", "top_k", "top_k_per_group", "unpivot", "combine_single_rows", "with_scalars",
+    "row_total", "run_concurrently", "top_k", "top_k_per_group", "unpivot", "combine_single_rows", "with_scalars",
 ]

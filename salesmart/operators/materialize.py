@@ -1,20 +1,47 @@
 """Cutting lineage between pipeline stages.
 
-A reliable checkpoint writes the frame's rows to the shared checkpoint
-folder (``spark.checkpoint.dir``) and replaces its plan with a scan of those
-files.  Later stages then neither recompute it nor carry its plan, and a lost
-executor costs only its own tasks.  Used on aggregated stages (staging and
-mart tables), whose size is a small fraction of the raw sales.
+A stage is written once as a Parquet table in a work folder under the shared
+folder the cluster names (``spark.checkpoint.dir``) and read back.  Later
+stages then neither recompute it nor carry its plan, a lost executor costs
+only its own tasks, and the stored copy is columnar, so readers prune
+columns.  (An eager ``DataFrame.checkpoint`` would compute an unpersisted
+frame twice: once to count it and once to write it.)  Used on aggregated
+stages -- staging and mart tables -- whose size is a small fraction of the
+raw sales.
 """
 
 from __future__ import annotations
 
+import uuid
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 
-from salesmart.session import enable_checkpoints
+from salesmart.session import shared_dir
+
+
+def work_path(df: DataFrame, name: str = "stage") -> str:
+    """A fresh path for one stored stage under the shared folder."""
+    return f"{shared_dir(df.sparkSession)}/salesmart-work/{name}-{uuid.uuid4().hex}"
+
+
+def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
+    """Compute ``df`` once, store it as a work table, return the stored copy."""
+    path = work_path(df, name)
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
+
 
+def run_concurrently(tasks, max_workers: int = 8) -> list:
+    """Run independent Spark actions from several threads and return their results.
 
-def checkpointed(df: DataFrame) -> DataFrame:
-    """Compute ``df`` once, store it in the shared checkpoint folder, return the stored copy."""
-    enable_checkpoints(df.sparkSession)
-    return df.checkpoint(eager=True)
+    Each callable submits its own job; Spark schedules their stages side by
+    side, so small jobs no longer leave most task slots idle.  Results keep
+    the order of ``tasks``.
+    """
+    tasks = list(tasks)
+    if len(tasks) <= 1:
+        return [t() for t in tasks]
+    with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
+        futures = [pool.submit(t) for t in tasks]
+        return [f.result() for f in futures]

@@ -39,14 +39,14 @@ def address_countries(src: Sources) -> DataFrame:
     """``address_id, city_id, city_found, country_found, country`` per address.
 
     The address table grows with the customer base; the city table is fixed
-    and small, so it is the broadcast side.
+    and small, so Spark's planner broadcasts it from its file-size estimate.
     """
     return src.derived("address_countries", _address_countries)
 
 
 def _address_countries(src: Sources) -> DataFrame:
-    cities = broadcast_if_small(city_countries(src).withColumn("city_found", F.lit(True))
-                                .withColumnRenamed("city_id", "a_city_id"))
+    cities = (city_countries(src).withColumn("city_found", F.lit(True))
+              .withColumnRenamed("city_id", "a_city_id"))
     return (src.film_address.select("address_id", "city_id")
             .join(cities, F.col("city_id") == F.col("a_city_id"), "left")
             .select("address_id", "city_id",
@@ -69,7 +69,11 @@ def store_placement(src: Sources) -> DataFrame:
 
 def _store_placement(src: Sources) -> DataFrame:
     stores = src.film_store.select("store_id", F.col("address_id").alias("s_address_id"))
-    addr = address_countries(src)
+    # Fetch only the stores' addresses: a semi-join against the store list
+    # (small, so the planner broadcasts it) scans the large address table
+    # once, with no shuffle.
+    addr = address_countries(src).join(
+        stores.select(F.col("s_address_id").alias("address_id")), "address_id", "left_semi")
     joined = stores.join(addr, F.col("s_address_id") == F.col("address_id"), "left")
     reason = (F.when(F.col("address_id").isNull() | F.col("city_id").isNull()
                      | ~F.col("city_found"), F.lit("no_address"))

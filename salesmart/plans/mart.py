@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import calendar_parts, present
-from salesmart.operators import checkpointed, grouped_position_key, position_key
+from salesmart.operators import (checkpointed, grouped_position_key, position_key,
+                                 run_concurrently)
 from salesmart.plans import staging
 from salesmart.sources import Sources
 
@@ -61,6 +62,11 @@ class Staging:
         return Staging(fn(self.film_daily), fn(self.music_daily),
                        fn(self.film_customers), fn(self.music_customers))
 
+    def stored(self) -> Staging:
+        """The four frames stored as work tables, written concurrently."""
+        frames = [self.film_daily, self.music_daily, self.film_customers, self.music_customers]
+        return Staging(*run_concurrently([lambda df=df: checkpointed(df) for df in frames]))
+
 
 @dataclass
 class Mart:
@@ -181,13 +187,17 @@ def build_mart(spark: SparkSession, stg: Staging, materialize=None) -> Mart:
 
 def staging_from_sources(src: Sources) -> Staging:
     """Staging computed once and checkpointed (raw rows are read only here)."""
-    return src.derived("staging", lambda s: build_staging(s).map(checkpointed))
+    return src.derived("staging", lambda s: build_staging(s).stored())
 
 
 def mart_from_sources(src: Sources) -> Mart:
-    """The mart built from checkpointed staging, each table checkpointed."""
-    return src.derived("mart", lambda s: build_mart(s.spark, staging_from_sources(s),
-                                                    checkpointed))
+    """The mart over stored staging.
+
+    Dimensions and facts stay lazy: their inputs are the small stored
+    staging tables, so recomputing them inside one query is cheaper than
+    storing each of them.
+    """
+    return src.derived("mart", lambda s: build_mart(s.spark, staging_from_sources(s)))
 
 
 def denormalize_sales(mart: Mart) -> DataFrame:

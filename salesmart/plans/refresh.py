@@ -19,7 +19,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import checkpointed, combine_single_rows
+from salesmart.operators import checkpointed, combine_single_rows, run_concurrently
 from salesmart.plans import quality, staging
 from salesmart.plans.mart import Mart, Staging, build_mart, build_staging
 from salesmart.sources import Sources
@@ -46,19 +46,24 @@ def validation_problems(stg: Staging, mart: Mart) -> list[str]:
 
     Only the small summary rows of the checks reach the driver.
     """
+    keys, columns, foreign, totals = run_concurrently([
+        lambda: quality.check_mart_primary_keys(mart).collect(),
+        lambda: quality.validate_mart_columns(mart).where(F.col("rule") == "not_null").collect(),
+        lambda: quality.check_mart_foreign_keys(mart).collect(),
+        lambda: totals_check(stg, mart).first()])
     problems = []
-    for row in quality.check_mart_primary_keys(mart).collect():
+    for row in keys:
         if row["duplicated_keys"]:
             problems.append(f"{row['table_name']}({row['key_columns']}): "
                             f"{row['duplicated_keys']} duplicated keys")
-    for row in quality.validate_mart_columns(mart).where(F.col("rule") == "not_null").collect():
+    for row in columns:
         if row["violations"]:
             problems.append(f"{row['table_name']}.{row['column_name']}: "
                             f"{row['violations']} nulls")
-    for row in quality.check_mart_foreign_keys(mart).collect():
+    for row in foreign:
         if row["orphan_rows"]:
             problems.append(f"{row['relation']}: {row['orphan_rows']} unresolved keys")
-    t = totals_check(stg, mart).first()
+    t = totals
     if t["staged_revenue"] != t["fact_revenue"] or t["staged_units"] != t["fact_units"]:
         problems.append(f"totals differ: staging {t['staged_revenue']}/{t['staged_units']}, "
                         f"facts {t['fact_revenue']}/{t['fact_units']}")
@@ -82,17 +87,19 @@ def refresh_sales_mart(src: Sources, target: str) -> DataFrame:
     published files.
     """
     spark = src.spark
-    stg = build_staging(src).map(checkpointed)
-    mart = build_mart(spark, stg, checkpointed)
+    stg = build_staging(src).stored()
+    mart = build_mart(spark, stg)
+    tables = mart.tables()
+    stored = run_concurrently([lambda df=df: checkpointed(df) for df in tables.values()])
+    mart = Mart(**dict(zip(tables, stored)))
     problems = validation_problems(stg, mart)
     if problems:
         raise MartValidationError("; ".join(problems))
     store = MartStore(spark, target)
     version = store.next_version()
-    for name, df in mart.tables().items():
-        store.write_table(version, name, df)
-    for name, df in quarantined_sales(src).items():
-        store.write_table(version, name, df)
+    outputs = {**mart.tables(), **quarantined_sales(src)}
+    run_concurrently([lambda n=n, df=df: store.write_table(version, n, df)
+                      for n, df in outputs.items()])
     store.commit(version)
     return published_counts(spark, store, version)
 
