@@ -37,7 +37,9 @@ def ratio_half_even(numerator: Column | str, denominator: Column | str, scale: i
     """
     num_in = _to_col(numerator)
     den_in = _to_col(denominator).cast("long")
-    units = (num_in * F.lit(10 ** numerator_scale)).cast("long")
+    # Whole units; rounding first keeps a double input such as -2.32 (stored
+    # as -2.3199999...) from truncating to the wrong unit.
+    units = F.round(num_in * F.lit(10 ** numerator_scale), 0).cast("long")
     shift = scale - numerator_scale
     if shift >= 0:
         num = units * F.lit(10 ** shift)

@@ -67,30 +67,37 @@ def approx_payment_quantiles(src: Sources, accuracy: int = 10000) -> DataFrame:
 def forecast_quarterly_revenue(series: DataFrame, horizon: int = 4) -> DataFrame:
     """Forecast the next ``horizon`` quarters of revenue per channel.
 
-    Model: a least-squares linear trend over the consecutive quarter number
-    plus an additive seasonal offset per calendar quarter (the mean residual
-    of that quarter).  Input is the quarterly revenue series (``channel,
-    year, quarter, revenue``); everything runs as grouped aggregates on it.
-    A channel with a single quarter gets a flat forecast.
+    Model: least squares with a linear trend over the consecutive quarter
+    number and one intercept per calendar quarter (seasonal dummies).  The
+    slope is the pooled within-quarter slope and each quarter's intercept is
+    its mean revenue less the trend at its mean time; a quarter never seen
+    falls back to the channel's overall intercept.  Input is the quarterly
+    revenue series (``channel, year, quarter, revenue``); everything runs as
+    grouped aggregates on it.  A channel with no usable spread in time gets
+    a flat forecast.
     """
-    s = series.withColumn("t", quarter_index("year", "quarter")).withColumn(
+    s = series.withColumn("t", quarter_index("year", "quarter").cast("double")).withColumn(
         "y", F.col("revenue").cast("double"))
-    fit = s.groupBy("channel").agg(
-        F.coalesce(F.regr_slope("y", "t"), F.lit(0.0)).alias("slope"),
-        F.avg("y").alias("y_mean"), F.avg("t").alias("t_mean"),
-        F.max("t").alias("last_t"), F.count(F.lit(1)).alias("n_quarters"))
-    fit = fit.withColumn("intercept", F.col("y_mean") - F.col("slope") * F.col("t_mean"))
-    resid = (s.join(fit, "channel", "inner")
-             .withColumn("r", F.col("y") - (F.col("intercept") + F.col("slope") * F.col("t"))))
-    season = resid.groupBy("channel", "quarter").agg(F.avg("r").alias("seasonal"))
-    ahead = fit.select("channel", "slope", "intercept", "n_quarters",
-                       F.explode(F.sequence(F.col("last_t") + 1, F.col("last_t") + horizon))
-                       .alias("t"))
+    per_q = s.groupBy("channel", "quarter").agg(
+        F.count(F.lit(1)).alias("n"), F.avg("t").alias("t_mean"), F.avg("y").alias("y_mean"),
+        (F.covar_pop("t", "y") * F.count(F.lit(1))).alias("sxy"),
+        (F.var_pop("t") * F.count(F.lit(1))).alias("sxx"))
+    fit = s.groupBy("channel").agg(F.avg("t").alias("t_all"), F.avg("y").alias("y_all"),
+                                   F.max("t").alias("last_t"),
+                                   F.count(F.lit(1)).alias("n_quarters"))
+    slope = per_q.groupBy("channel").agg(
+        F.coalesce(F.try_divide(F.sum("sxy"), F.sum("sxx")), F.lit(0.0)).alias("slope"))
+    fit = fit.join(slope, "channel", "inner")
+    season = per_q.join(fit.select("channel", "slope"), "channel", "inner").select(
+        "channel", "quarter", (F.col("y_mean") - F.col("slope") * F.col("t_mean")).alias("a_q"))
+    ahead = fit.select("channel", "slope", "n_quarters",
+                       (F.col("y_all") - F.col("slope") * F.col("t_all")).alias("a_all"),
+                       F.explode(F.sequence(F.col("last_t").cast("int") + 1,
+                                            F.col("last_t").cast("int") + horizon)).alias("t"))
     ahead = (ahead.withColumn("year", F.floor(F.col("t") / 4).cast("int"))
              .withColumn("quarter", (F.col("t") % 4 + 1).cast("int")))
     out = ahead.join(season, ["channel", "quarter"], "left")
-    value = (F.col("intercept") + F.col("slope") * F.col("t")
-             + F.coalesce(F.col("seasonal"), F.lit(0.0)))
+    value = F.coalesce(F.col("a_q"), F.col("a_all")) + F.col("slope") * F.col("t")
     step = F.row_number().over(Window.partitionBy("channel").orderBy("t"))
     return out.select(
         "channel", "year", "quarter", period_label("year", "quarter").alias("year_quarter"),

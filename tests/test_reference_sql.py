@@ -1,7 +1,13 @@
-"""Each query with reference SQL returns the same rows as DuckDB running that SQL."""
+"""Each query with reference SQL returns the same rows as DuckDB running that SQL.
+
+Run on the small copy of the tables with nulls, repeated rows and repeated
+keys, where the edge cases live.
+"""
 
 from __future__ import annotations
 
+import os
+
 import pytest
 from compare import diff_rows, duck_for
 
@@ -10,12 +16,17 @@ from salesmart.plans import reference_sql
 
 
 @pytest.fixture(scope="module")
-def duck_sf001(sf001):
-    return duck_for(sf001)
+def odd_dir(data_dir):
+    return os.path.join(data_dir, "odd")
+
+
+@pytest.fixture(scope="module")
+def duck_odd(odd_dir):
+    return duck_for(odd_dir)
 
 
 @pytest.mark.parametrize("name", sorted(reference_sql.BY_QUERY))
-def test_matches_reference_sql(spark, sf001, duck_sf001, name):
-    got = [tuple(r) for r in getattr(queries, name)(spark, sf001).collect()]
-    want = duck_sf001.execute(reference_sql.BY_QUERY[name]).fetchall()
+def test_matches_reference_sql(spark, odd_dir, duck_odd, name):
+    got = [tuple(r) for r in getattr(queries, name)(spark, odd_dir).collect()]
+    want = duck_odd.execute(reference_sql.BY_QUERY[name]).fetchall()
     assert diff_rows(got, want) == []
