@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import calendar_parts, local_time
-from salesmart.operators import checkpointed, with_scalars
+from salesmart.operators import checkpointed, run_concurrently, with_scalars
 from salesmart.plans import staging
 from salesmart.plans.mart import build_mart, build_staging
 from salesmart.sources import Sources
@@ -85,7 +85,7 @@ def build_base(src: Sources, cutoff, state_dir: str) -> None:
     """Build the mart from rows loaded before ``cutoff`` and store it as version 0."""
     mark = local_time(cutoff)
     before = _loaded_before(src, mark)
-    mart = build_mart(src.spark, build_staging(before).map(checkpointed), checkpointed)
+    mart = build_mart(src.spark, build_staging(before).stored())
     fact = natural_fact(mart.fact_sales, mart.dim_date, mart.dim_country, mart.dim_channel)
     _store_version(src.spark, state_dir, 0, fact, mart.dim_date, mart.dim_country, cutoff)
 
@@ -93,9 +93,9 @@ def build_base(src: Sources, cutoff, state_dir: str) -> None:
 def _store_version(spark: SparkSession, state_dir: str, version: int, fact: DataFrame,
                    dim_date: DataFrame, dim_country: DataFrame, mark) -> None:
     base = f"{state_dir}/v={version}"
-    fact.write.mode("overwrite").parquet(f"{base}/fact_sales")
-    dim_date.write.mode("overwrite").parquet(f"{base}/dim_date")
-    dim_country.write.mode("overwrite").parquet(f"{base}/dim_country")
+    tables = {"fact_sales": fact, "dim_date": dim_date, "dim_country": dim_country}
+    run_concurrently([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{base}/{n}")
+                      for n, df in tables.items()])
     text = mark.isoformat(sep=" ") if hasattr(mark, "isoformat") else str(mark)
     record = spark.createDataFrame([(version, text)], "version int, processed_until string")
     record.write.mode("append").parquet(f"{state_dir}/marks")

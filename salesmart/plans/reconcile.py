@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions import (equal_ignore_case, local_time, present, safe_ratio, to_day,
                                  verdict)
-from salesmart.operators import combine_single_rows
+from salesmart.operators import combine_single_rows, run_concurrently
 from salesmart.plans import geography, reports, staging
 from salesmart.plans.mart import Mart, denormalize_customers, denormalize_sales
 from salesmart.sources import Sources
@@ -235,12 +235,10 @@ def run_reconciliation_suite(src: Sources, mart: Mart, target: str) -> DataFrame
     the verdicts are read back from what was written.
     """
     results = reconciliation_suite(src, mart)
-    written = {}
-    for name, frame in results.items():
-        path = f"{target.rstrip('/')}/{name}"
-        frame.write.mode("overwrite").parquet(path)
-        written[name] = src.spark.read.parquet(path)
-    return suite_verdicts(written)
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in results}
+    run_concurrently([lambda n=n, df=df: df.write.mode("overwrite").parquet(paths[n])
+                      for n, df in results.items()])
+    return suite_verdicts({name: src.spark.read.parquet(path) for name, path in paths.items()})
 
 
 def attribution_path_comparison(src: Sources) -> DataFrame:
