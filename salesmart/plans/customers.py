@@ -49,13 +49,16 @@ def billing_vs_home_country(src: Sources) -> DataFrame:
     non-null home country.
     """
     homes = src.music_customers.select("customer_id", F.col("country").alias("home_country"))
-    inv = staging.music_invoices(src).select("invoice_id", "customer_id", "billing_country",
-                                             "total")
-    joined = inv.join(homes, "customer_id", "inner")
+    # Invoices are first summed per (customer, billing country), so a
+    # customer with many invoices is one row in the join.
+    per_customer = (staging.music_invoices(src)
+                    .groupBy("customer_id", "billing_country")
+                    .agg(F.count(F.lit(1)).alias("invoices"), F.sum("total").alias("revenue")))
+    joined = per_customer.join(homes, "customer_id", "inner")
     away = joined.where(~F.col("home_country").eqNullSafe(F.col("billing_country")))
     return (away.groupBy("home_country", "billing_country")
-            .agg(F.count(F.lit(1)).cast("long").alias("invoices"),
-                 F.sum("total").cast(MONEY).alias("revenue")))
+            .agg(F.sum("invoices").cast("long").alias("invoices"),
+                 F.sum("revenue").cast(MONEY).alias("revenue")))
 
 
 def _film_purchases(src: Sources, dated_only: bool) -> DataFrame:

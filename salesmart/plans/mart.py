@@ -36,6 +36,30 @@ DIM_CHANNEL_SCHEMA = T.StructType([
     T.StructField("channel", T.StringType(), False),
 ])
 
+def _fields(*fields) -> T.StructType:
+    return T.StructType([T.StructField(n, t, nullable) for n, t, nullable in fields])
+
+
+_I, _L, _S = T.IntegerType(), T.LongType(), T.StringType()
+
+# Declared schemas of the five mart tables (not-null columns marked False).
+MART_SCHEMAS: dict[str, T.StructType] = {
+    "dim_date": _fields(("date_id", _I, False), ("date_val", T.DateType(), False),
+                        ("day", _I, True), ("month", _I, True), ("quarter", _I, True),
+                        ("year", _I, True), ("month_name", _S, True)),
+    "dim_country": _fields(("country_id", _I, False), ("country_name", _S, False)),
+    "dim_channel": _fields(("channel_id", _I, False), ("channel", _S, False)),
+    "fact_sales": _fields(("fact_sales_id", _L, False), ("date_id", _I, False),
+                          ("store_country_id", _I, False), ("channel_id", _I, False),
+                          ("total_revenue", T.DecimalType(20, 4), True),
+                          ("average_revenue", T.DecimalType(18, 2), True),
+                          ("total_units", _L, True), ("average_units", T.DecimalType(18, 2), True),
+                          ("num_customers", _L, True), ("min_units", _L, True),
+                          ("max_units", _L, True)),
+    "fact_customer": _fields(("customer_country_id", _I, False), ("channel_id", _I, False),
+                             ("num_customers", _L, False)),
+}
+
 FACT_SALES_COLUMNS = ["fact_sales_id", "date_id", "store_country_id", "channel_id",
                       "total_revenue", "average_revenue", "total_units", "average_units",
                       "num_customers", "min_units", "max_units"]
@@ -225,3 +249,8 @@ def denormalize_customers(mart: Mart) -> DataFrame:
             .join(countries, "customer_country_id", "left")
             .join(mart.dim_channel, "channel_id", "left")
             .select("customer_country", "channel", "num_customers"))
+
+
+def empty_mart(spark: SparkSession) -> Mart:
+    """The five tables, typed and empty (for creating a mart store before its first load)."""
+    return Mart(**{name: spark.createDataFrame([], schema) for name, schema in MART_SCHEMAS.items()})

@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import checkpointed, combine_single_rows, run_concurrently
 from salesmart.plans import quality, staging
-from salesmart.plans.mart import Mart, Staging, build_mart, build_staging
+from salesmart.plans.mart import Mart, Staging, build_mart, build_staging, empty_mart
 from salesmart.sources import Sources
 from salesmart.sources.store import MartStore
 
@@ -118,3 +118,13 @@ def read_published_mart(spark: SparkSession, target: str, version: int | None =
     store = MartStore(spark, target)
     version = store.latest_version() if version is None else version
     return Mart(**{name: store.read(name, version) for name in MART_TABLES})
+
+
+def create_mart(spark: SparkSession, target: str) -> int:
+    """Publish typed, empty tables as the first version of a new mart store."""
+    store = MartStore(spark, target)
+    version = store.next_version()
+    for name, df in empty_mart(spark).tables().items():
+        store.write_table(version, name, df)
+    store.commit(version)
+    return version

@@ -46,3 +46,21 @@ def export_mart_batched(spark: SparkSession, tables: dict[str, DataFrame], url:
     for c in counts[1:]:
         out = out.unionByName(c)
     return out
+
+
+def read_jdbc_table(spark: SparkSession, url: str, table: str,
+                    properties: dict[str, str] | None = None, partition_column: str | None = None,
+                    lower_bound: int | None = None, upper_bound: int | None = None,
+                    num_partitions: int = 8, fetch_size: int = 10000) -> DataFrame:
+    """Read a whole table over JDBC, split into parallel range reads on a numeric key.
+
+    Without a partition column the read is a single task, which suits only
+    small tables such as dimensions.
+    """
+    reader = (spark.read.format("jdbc").option("url", url).option("dbtable", table)
+              .option("fetchsize", str(fetch_size)).options(**(properties or {})))
+    if partition_column is not None:
+        reader = (reader.option("partitionColumn", partition_column)
+                  .option("lowerBound", str(lower_bound)).option("upperBound", str(upper_bound))
+                  .option("numPartitions", str(num_partitions)))
+    return reader.load()

@@ -61,3 +61,23 @@ def test_incremental_merge_equals_full_build(spark, scratch_dir):
     # A second merge replays the same loads and changes nothing.
     again = incremental.merge_late_payments(src, state, cutoff)
     assert _rows(again) == _rows(want)
+
+
+def test_create_mart_publishes_typed_empty_tables(spark, scratch_dir):
+    from salesmart.plans.mart import MART_SCHEMAS
+
+    target = os.path.join(scratch_dir, "mart")
+    assert refresh.create_mart(spark, target) == 1
+    published = refresh.read_published_mart(spark, target)
+    for name, df in published.tables().items():
+        assert df.count() == 0
+        assert [f.name for f in df.schema] == [f.name for f in MART_SCHEMAS[name]]
+
+
+def test_mart_tables_follow_declared_schemas(spark):
+    from salesmart.plans.mart import MART_SCHEMAS
+
+    m = mart_plans.mart_from_sources(fixture_sources(spark))
+    for name, df in m.tables().items():
+        want = [(f.name, f.dataType) for f in MART_SCHEMAS[name]]
+        assert [(f.name, f.dataType) for f in df.schema] == want, name
