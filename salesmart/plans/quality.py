@@ -18,7 +18,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions import present, spelling_key, to_day
 from salesmart.operators import combine_single_rows
-from salesmart.plans import geography, staging
+from salesmart.plans import staging
 from salesmart.plans.mart import Mart
 from salesmart.sources import Sources
 
@@ -267,26 +267,13 @@ def film_unplaceable(src: Sources) -> DataFrame:
 
     Reasons in order: no_date, no_staff, no_store, no_address, no_country.
     """
-    staff = geography.staff_placement(src).select(F.col("staff_id").alias("p_staff_id"),
-                                                  F.col("reason").alias("staff_reason"),
-                                                  F.lit(True).alias("staff_found"))
-    pay = staging.film_payments(src)
-    joined = pay.join(staff, F.col("staff_id") == F.col("p_staff_id"), "left")
-    reason = (F.when(F.col("payment_date").isNull(), F.lit("no_date"))
-              .when(F.col("staff_id").isNull() | F.col("staff_found").isNull(), F.lit("no_staff"))
-              .otherwise(F.col("staff_reason")))
-    return (joined.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (staging.film_payment_facts(src).where(F.col("reason").isNotNull())
             .select("payment_id", "reason", "amount", "last_update"))
 
 
 def music_unplaceable(src: Sources) -> DataFrame:
     """Distinct invoices that cannot enter the sales fact: no_lines, then no_country."""
-    inv = staging.music_invoices(src).join(
-        staging.invoice_units(src).select("invoice_id", F.lit(True).alias("has_lines")),
-        "invoice_id", "left")
-    reason = (F.when(F.col("has_lines").isNull(), F.lit("no_lines"))
-              .when(~present("billing_country"), F.lit("no_country")))
-    return (inv.withColumn("reason", reason).where(F.col("reason").isNotNull())
+    return (staging.invoice_facts(src).where(F.col("reason").isNotNull())
             .select("invoice_id", "reason", "total"))
 
 

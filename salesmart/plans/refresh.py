@@ -2,9 +2,10 @@
 
 Order of work:
 
-1. stage both sources (the only pass over raw rows), checkpointed;
-2. build the five tables, each checkpointed, so validation and writing read
-   the same computed rows;
+1. store every distinct sale with its placement (the only pass over raw
+   sales), then the staging tables derived from it;
+2. build the five tables, each stored, so validation and writing read the
+   same computed rows;
 3. validate -- unique keys, no null or unresolved foreign keys, staging
    totals equal to fact totals -- and stop before any write on a violation;
 4. write the five tables and the quarantined sales as one new version of a
@@ -87,6 +88,12 @@ def refresh_sales_mart(src: Sources, target: str) -> DataFrame:
     published files.
     """
     spark = src.spark
+    # One pass over the raw sales: store each distinct sale with its
+    # placement, then derive both the staging and the quarantine from it.
+    facts = run_concurrently([lambda: checkpointed(staging.film_payment_facts(src)),
+                              lambda: checkpointed(staging.invoice_facts(src))])
+    src.pin("film_payment_facts", facts[0])
+    src.pin("invoice_facts", facts[1])
     stg = build_staging(src).stored()
     mart = build_mart(spark, stg)
     tables = mart.tables()

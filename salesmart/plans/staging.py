@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import present, ratio_half_even, to_day
-from salesmart.operators import collapse_copies
+from salesmart.operators import collapse_copies, run_concurrently
 from salesmart.plans import geography
 from salesmart.sources import Sources
 
@@ -46,30 +46,50 @@ def film_payments(src: Sources) -> DataFrame:
     return src.derived("film_payments", lambda s: collapse_copies(s.film_payment, "payment_id"))
 
 
+def film_payment_facts(src: Sources) -> DataFrame:
+    """Every distinct payment with its sale day, staff-store country and placement.
+
+    ``reason`` is the first rule that keeps the payment out of the sales
+    fact -- ``no_date``, ``no_staff``, ``no_store``, ``no_address`` or
+    ``no_country`` -- and null for a placeable payment, whose
+    ``store_country`` is then set.  Copies collapse in one shuffle keyed on
+    the payment id; the staff lookup is broadcast, so no payment row is
+    shuffled for it.  Daily staging and the quarantine both read this frame,
+    so a job that stores it passes over the raw payments once.
+    """
+    def build(s: Sources) -> DataFrame:
+        pay = film_payments(s).select("payment_id", "customer_id", "staff_id", "rental_id",
+                                      "amount", "payment_date", "last_update")
+        staff = geography.staff_placement(s).select(
+            F.col("staff_id").alias("p_staff_id"), F.col("reason").alias("staff_reason"),
+            "store_country", F.lit(True).alias("staff_found"))
+        joined = pay.join(staff, F.col("staff_id") == F.col("p_staff_id"), "left")
+        reason = (F.when(F.col("payment_date").isNull(), F.lit("no_date"))
+                  .when(F.col("staff_id").isNull() | F.col("staff_found").isNull(),
+                        F.lit("no_staff"))
+                  .otherwise(F.col("staff_reason")))
+        return joined.select(
+            "payment_id", "customer_id", "staff_id", "rental_id", "amount", "payment_date",
+            "last_update", to_day("payment_date").alias("sale_day"),
+            F.when(reason.isNull(), F.col("store_country")).alias("store_country"),
+            reason.alias("reason"))
+    return src.derived("film_payment_facts", build)
+
+
 def dated_film_payments(src: Sources) -> DataFrame:
     """Distinct payments with a payment date, with ``sale_day`` and store country.
 
     ``store_country`` is reached via the staff member's store and is null when
-    the chain breaks.  The date filter is applied before collapsing copies
-    (copies are identical, so this is equivalent) and reaches the Parquet scan.
+    the chain breaks.
     """
-    def build(s: Sources) -> DataFrame:
-        pay = collapse_copies(
-            s.film_payment.where(F.col("payment_date").isNotNull())
-            .select("payment_id", "customer_id", "staff_id", "rental_id", "amount",
-                    "payment_date", "last_update"),
-            "payment_id")
-        staff = geography.staff_placement(s).select(
-            F.col("staff_id").alias("p_staff_id"), "store_country")
-        return (pay.join(staff, F.col("staff_id") == F.col("p_staff_id"), "left")
-                .drop("p_staff_id")
-                .withColumn("sale_day", to_day("payment_date")))
-    return src.derived("dated_film_payments", build)
+    return film_payment_facts(src).where(F.col("payment_date").isNotNull())
 
 
 def undated_film_payments(src: Sources) -> DataFrame:
-    """Quarantine: distinct payments with no payment date, as stored."""
-    return collapse_copies(src.film_payment.where(F.col("payment_date").isNull()), "payment_id")
+    """Quarantine: distinct payments with no payment date."""
+    return (film_payment_facts(src).where(F.col("payment_date").isNull())
+            .select("payment_id", "customer_id", "staff_id", "rental_id", "amount",
+                    "payment_date", "last_update"))
 
 
 def ingest_film_payments(src: Sources) -> DataFrame:
@@ -161,11 +181,25 @@ def invoice_units(src: Sources) -> DataFrame:
     return src.derived("invoice_units", build)
 
 
+def invoice_facts(src: Sources) -> DataFrame:
+    """Every distinct invoice with its line count, units, line total and placement.
+
+    ``reason`` is ``no_lines`` or ``no_country`` (null or empty billing
+    country) for an invoice that cannot enter the sales fact, else null.
+    """
+    def build(s: Sources) -> DataFrame:
+        inv = music_invoices(s).join(invoice_units(s), "invoice_id", "left")
+        reason = (F.when(F.col("n_lines").isNull(), F.lit("no_lines"))
+                  .when(~present("billing_country"), F.lit("no_country")))
+        return inv.select("invoice_id", "customer_id", "invoice_date", "billing_country", "total",
+                          to_day("invoice_date").alias("sale_day"), "n_lines", "units",
+                          "line_total", reason.alias("reason"))
+    return src.derived("invoice_facts", build)
+
+
 def music_sales(src: Sources) -> DataFrame:
     """Distinct invoices that have at least one line, with their units."""
-    return (music_invoices(src)
-            .join(invoice_units(src), "invoice_id", "inner")
-            .withColumn("sale_day", to_day("invoice_date")))
+    return invoice_facts(src).where(F.col("n_lines").isNotNull())
 
 
 def ingest_music_invoices(src: Sources) -> DataFrame:
@@ -227,3 +261,22 @@ def customers_by_home_country_music(src: Sources) -> DataFrame:
             .groupBy(F.col("country").alias("customer_country"))
             .agg(F.count_distinct("customer_id").alias("num_customers"))
             .withColumn("channel", F.lit("music")))
+
+
+def write_ingest(src: Sources, target: str) -> dict[str, str]:
+    """Stage both sources under ``target``, with their quarantines; return the table paths.
+
+    Writes ``film_payments`` and ``music_invoices`` (one clean row per sale)
+    and ``quarantine_undated_payments`` and ``quarantine_orphan_lines``.
+    The writes run as concurrent jobs.
+    """
+    outputs = {
+        "film_payments": ingest_film_payments(src),
+        "quarantine_undated_payments": undated_film_payments(src),
+        "music_invoices": ingest_music_invoices(src),
+        "quarantine_orphan_lines": orphan_invoice_lines(src),
+    }
+    paths = {name: f"{target.rstrip('/')}/{name}" for name in outputs}
+    run_concurrently([lambda n=n, df=df: df.write.mode("overwrite").parquet(paths[n])
+                      for n, df in outputs.items()])
+    return paths

@@ -86,6 +86,11 @@ class Sources:
             memo[name] = build(self)
         return memo[name]
 
+    def pin(self, name: str, df: DataFrame) -> DataFrame:
+        """Use ``df`` (for example a stored copy) for a derived frame from now on."""
+        self.__dict__.setdefault("_derived", {})[name] = df
+        return df
+
     def replace(self, **frames: DataFrame) -> Sources:
         """A copy with some tables swapped, e.g. a payment subset by load time."""
         merged = {name: self.table(name) for name in SOURCE_SCHEMAS

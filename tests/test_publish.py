@@ -81,3 +81,16 @@ def test_mart_tables_follow_declared_schemas(spark):
     for name, df in m.tables().items():
         want = [(f.name, f.dataType) for f in MART_SCHEMAS[name]]
         assert [(f.name, f.dataType) for f in df.schema] == want, name
+
+
+def test_ingest_writes_staged_sales_and_quarantines(spark, scratch_dir):
+    from salesmart.plans import staging
+
+    paths = staging.write_ingest(fixture_sources(spark), os.path.join(scratch_dir, "staged"))
+    payments = spark.read.parquet(paths["film_payments"])
+    assert payments.count() == payments.select("payment_id").distinct().count() == 9
+    assert [r.payment_id for r in spark.read.parquet(paths["quarantine_undated_payments"])
+            .collect()] == [6]
+    assert spark.read.parquet(paths["music_invoices"]).count() == 8
+    assert [r.invoice_line_id for r in spark.read.parquet(paths["quarantine_orphan_lines"])
+            .collect()] == [10]
