@@ -214,14 +214,29 @@ def staging_from_sources(src: Sources) -> Staging:
     return src.derived("staging", lambda s: build_staging(s).stored())
 
 
-def mart_from_sources(src: Sources) -> Mart:
-    """The mart over stored staging.
+def stored_mart(spark: SparkSession, stg: Staging) -> Mart:
+    """The five tables stored as work tables: dimensions first, then facts.
 
-    Dimensions and facts stay lazy: their inputs are the small stored
-    staging tables, so recomputing them inside one query is cheaper than
-    storing each of them.
+    Each round writes its tables as concurrent jobs.  Reports then plan over
+    five small stored tables instead of re-planning the whole lineage in
+    every branch.
     """
-    return src.derived("mart", lambda s: build_mart(s.spark, staging_from_sources(s)))
+    dim_country, dim_date = run_concurrently([
+        lambda: checkpointed(build_dim_country(stg), "dim_country"),
+        lambda: checkpointed(build_dim_date(stg), "dim_date")])
+    dim_channel = build_dim_channel(spark)
+    fact_sales, fact_customer = run_concurrently([
+        lambda: checkpointed(build_fact_sales(stg, dim_date, dim_country, dim_channel),
+                             "fact_sales"),
+        lambda: checkpointed(build_fact_customer(stg, dim_country, dim_channel),
+                             "fact_customer")])
+    return Mart(dim_date=dim_date, dim_country=dim_country, dim_channel=dim_channel,
+                fact_sales=fact_sales, fact_customer=fact_customer)
+
+
+def mart_from_sources(src: Sources) -> Mart:
+    """The mart over stored staging, each table stored once."""
+    return src.derived("mart", lambda s: stored_mart(s.spark, staging_from_sources(s)))
 
 
 def denormalize_sales(mart: Mart) -> DataFrame:

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import format_amount, period_label, quarter_index, ratio_half_even
-from salesmart.operators import combine_single_rows, pivot_sum, top_k, with_scalars
+from salesmart.operators import checkpointed, combine_single_rows, pivot_sum, top_k, with_scalars
 
 MONEY = T.DecimalType(22, 2)
 
@@ -223,12 +223,32 @@ def revenue_rollup_by_period(sales: DataFrame) -> DataFrame:
 
 # -------------------------------------------------------------------- units
 
+def _quarterly_units(sales: DataFrame) -> DataFrame:
+    """Units per store country, year and quarter: the one pass over the sales rows."""
+    return (sales.where(F.col("year").isNotNull())
+            .groupBy("store_country", "year", "quarter")
+            .agg(F.sum("total_units").alias("total_units")))
+
+
+def _units_years(units: DataFrame, n_years: int) -> DataFrame:
+    """The ``n_years`` latest years of a units aggregate, with ``pos`` in year order and ``n_years``."""
+    years = units.select("year").distinct()
+    ranked = (years.withColumn("recency", F.row_number().over(Window.orderBy(F.desc("year"))))
+              .where(F.col("recency") <= n_years))
+    return (ranked.withColumn("n_years", F.count(F.lit(1)).over(_everything()))
+            .withColumn("pos", F.row_number().over(Window.orderBy("year"))))
+
+
+def _top_unit_countries(units: DataFrame, years: DataFrame, k: int) -> DataFrame:
+    recent = units.join(F.broadcast(years.select("year")), "year", "left_semi")
+    per = recent.groupBy("store_country").agg(F.sum("total_units").alias("total_units"))
+    return top_k(per, k, [F.desc("total_units"), F.asc("store_country")])
+
+
 def top_countries_by_units(sales: DataFrame, k: int = 3, n_years: int = 3) -> DataFrame:
     """Top ``k`` store countries by units over the ``n_years`` latest years."""
-    years = ranked_years(sales, n_years).select("year")
-    recent = sales.join(F.broadcast(years), "year", "left_semi")
-    units = recent.groupBy("store_country").agg(F.sum("total_units").alias("total_units"))
-    top = top_k(units, k, [F.desc("total_units"), F.asc("store_country")])
+    units = _quarterly_units(sales)
+    top = _top_unit_countries(units, _units_years(units, n_years), k)
     return top.select("rank", F.col("store_country").alias("country"),
                       F.col("total_units").cast("long"))
 
@@ -241,15 +261,23 @@ def units_matrix(sales: DataFrame, k: int = 3, n_years: int = 3) -> DataFrame:
     Row averages divide by the number of years; the Average row divides by
     the number of quarter rows, and its corner averages the already rounded
     row averages.  Every division rounds half-to-even to a whole number.
+    Everything after the first aggregate works on (country, year, quarter)
+    totals, a table bounded by countries x years x 4.
     """
-    years = ranked_years(sales, n_years).withColumn(
-        "pos", F.row_number().over(Window.orderBy("year")))
-    top = top_countries_by_units(sales, k, n_years).select(F.col("country").alias("store_country"))
-    cells = (sales.join(F.broadcast(years.select("year", "pos", "n_years")), "year", "inner")
+    units = _quarterly_units(sales)
+    years = _units_years(units, n_years)
+    top = _top_unit_countries(units, years, k).select("store_country")
+    cells = (units.join(F.broadcast(years.select("year", "pos", "n_years")), "year", "inner")
              .join(F.broadcast(top), "store_country", "left_semi"))
-    slots = ["c1", "c2", "c3"][:n_years] if n_years <= 3 else [f"c{i}" for i in range(1, n_years + 1)]
-    wide = pivot_sum(cells, ["store_country", "quarter", "n_years"], "pos",
-                     list(range(1, len(slots) + 1)), "total_units", names=slots)
+    slots = [f"c{i}" for i in range(1, n_years + 1)]
+    # The pivot has at most k x 4 rows; storing it keeps the three margin
+    # branches below from each re-planning the whole lineage.
+    wide = checkpointed(pivot_sum(cells, ["store_country", "quarter", "n_years"], "pos",
+                                  list(range(1, len(slots) + 1)), "total_units", names=slots),
+                        "units-matrix")
+    labels = checkpointed(
+        years.select(F.concat(F.lit("c"), F.col("pos").cast("string")).alias("slot"),
+                     F.col("year").cast("string").alias("year_label")), "units-years")
 
     def avg(num: Column, den: Column) -> Column:
         return ratio_half_even(num, den, 0, result_type=T.DecimalType(38, 0)).cast("long")
@@ -272,8 +300,6 @@ def units_matrix(sales: DataFrame, k: int = 3, n_years: int = 3) -> DataFrame:
     rows = quarter_rows.unionByName(total_row).unionByName(average_row)
     long = rows.unpivot(["store_country", "row_label"], [*slots, "Total", "Average"],
                         "slot", "units")
-    labels = years.select(F.concat(F.lit("c"), F.col("pos").cast("string")).alias("slot"),
-                          F.col("year").cast("string").alias("year_label"))
     named = long.join(F.broadcast(labels), "slot", "left").where(
         F.col("year_label").isNotNull() | F.col("slot").isin("Total", "Average"))
     return named.select(F.col("store_country").alias("country"), "row_label",
