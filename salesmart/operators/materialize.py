@@ -12,13 +12,19 @@ raw sales.
 
 from __future__ import annotations
 
+import contextlib
+import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import shared_dir
 
+_scopes = threading.local()
+_open_scopes: list[list[str]] = []
+_lock = threading.Lock()
+
 
 def work_path(df: DataFrame, name: str = "stage") -> str:
     """A fresh path for one stored stage under the shared folder."""
@@ -29,9 +35,40 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once, store it as a work table, return the stored copy."""
     path = work_path(df, name)
     df.write.mode("overwrite").parquet(path)
+    with _lock:
+        for scope in _open_scopes:
+            scope.append(path)
     return df.sparkSession.read.parquet(path)
 
 
+def _delete(spark: SparkSession, path: str) -> None:
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    fs.delete(hadoop_path, True)
+
+
+@contextlib.contextmanager
+def work_tables(spark: SparkSession):
+    """Remove, on leaving the block, the work tables stored inside it.
+
+    Tables stored by this process while the block is open are removed, so
+    run one such job at a time per process.  Use it around a job whose
+    result no longer reads them, such as a refresh that returns counts from
+    the published store.
+    """
+    created: list[str] = []
+    with _lock:
+        _open_scopes.append(created)
+    try:
+        yield created
+    finally:
+        with _lock:
+            _open_scopes.remove(created)
+        for path in created:
+            _delete(spark, path)
+
+
 def run_concurrently(tasks, max_workers: int = 8) -> list:
     """Run independent Spark actions from several threads and return their results.
 

@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.operators import checkpointed, combine_single_rows, run_concurrently
+from salesmart.operators import checkpointed, combine_single_rows, run_concurrently, work_tables
 from salesmart.plans import quality, staging
 from salesmart.plans.mart import Mart, Staging, build_mart, build_staging, empty_mart
 from salesmart.sources import Sources
@@ -45,7 +45,7 @@ def totals_check(stg: Staging, mart: Mart) -> DataFrame:
 def validation_problems(stg: Staging, mart: Mart) -> list[str]:
     """Every broken rule, as text; empty when the mart may be published.
 
-    Only the small summary rows of the checks reach the driver.
+    Only the small summary rows of the checks reach the Spark driver.
     """
     keys, columns, foreign, totals = run_concurrently([
         lambda: quality.check_mart_primary_keys(mart).collect(),
@@ -85,8 +85,14 @@ def refresh_sales_mart(src: Sources, target: str) -> DataFrame:
 
     Raises :class:`MartValidationError` before writing anything when a rule
     is broken.  The result (``table_name, row_count``) is counted from the
-    published files.
+    published files, so the work tables the refresh stored are removed when
+    it ends.
     """
+    with work_tables(src.spark):
+        return _refresh(src, target)
+
+
+def _refresh(src: Sources, target: str) -> DataFrame:
     spark = src.spark
     # One pass over the raw sales: store each distinct sale with its
     # placement, then derive both the staging and the quarantine from it.

@@ -4,7 +4,7 @@ Every report table is computed on Spark and written as its own Parquet
 table under ``<target>/tables/<name>``; a short Markdown summary with the
 headline figures and the displayed top-countries table is written as text
 under ``<target>/report.md``.  Only those small, final result rows are
-brought to the driver, to lay out the text.
+brought to the Spark driver, to lay out the text.
 """
 
 from __future__ import annotations

@@ -94,3 +94,14 @@ def test_ingest_writes_staged_sales_and_quarantines(spark, scratch_dir):
     assert spark.read.parquet(paths["music_invoices"]).count() == 8
     assert [r.invoice_line_id for r in spark.read.parquet(paths["quarantine_orphan_lines"])
             .collect()] == [10]
+
+
+def test_refresh_removes_its_work_tables(spark, scratch_dir):
+    from salesmart.session import shared_dir
+
+    work = os.path.join(shared_dir(spark), "salesmart-work")
+    before = set(os.listdir(work)) if os.path.isdir(work) else set()
+    src = fixture_sources(spark)
+    refresh.refresh_sales_mart(src, os.path.join(scratch_dir, "mart")).collect()
+    after = set(os.listdir(work)) if os.path.isdir(work) else set()
+    assert after <= before
