@@ -1,7 +1,8 @@
 """Reusable DataFrame operators."""
 
 from salesmart.operators.dedup import collapse_copies
-from salesmart.operators.joins import BROADCAST_ROW_LIMIT, Hop, broadcast_if_small, resolve_chain
+from salesmart.operators.joins import (BROADCAST_ROW_LIMIT, Hop, broadcast_if_small, resolve_chain,
+                                       skew_split_join)
 from salesmart.operators.materialize import checkpointed, run_concurrently, work_tables
 from salesmart.operators.keys import grouped_position_key, position_key
 from salesmart.operators.ranking import arg_max, rank_all, top_k, top_k_per_group
@@ -11,5 +12,5 @@ from salesmart.operators.scalars import combine_single_rows, with_scalars
 __all__ = [
     "BROADCAST_ROW_LIMIT", "Hop", "arg_max", "broadcast_if_small", "checkpointed", "collapse_copies",
     "grouped_position_key", "pivot_sum", "position_key", "rank_all", "resolve_chain",
-    "row_total", "run_concurrently", "top_k", "work_tables", "top_k_per_group", "unpivot", "combine_single_rows", "with_scalars",
+    "row_total", "run_concurrently", "skew_split_join", "top_k", "work_tables", "top_k_per_group", "unpivot", "combine_single_rows", "with_scalars",
 ]

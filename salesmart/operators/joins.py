@@ -62,3 +62,31 @@ def resolve_chain(df: DataFrame, start: str, hops: Sequence[Hop], out: str) -> D
             result = result.drop(current)
         current = nxt
     return result.withColumnRenamed(current, out)
+
+
+def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
+                    min_share: float = 0.01, key_source: DataFrame | None = None) -> DataFrame:
+    """Join ``left`` to ``right`` on ``key`` with the hot keys of ``left`` split off.
+
+    Keys holding at least ``min_share`` of the rows are found with a map-side
+    count (there are at most ``1 / min_share`` of them, so the set is
+    broadcast).  ``key_source`` -- by default ``left`` -- is where they are
+    counted; a cheaper frame with the same key distribution (such as the raw
+    key column before deduplication) avoids computing ``left`` an extra time.
+    Which keys count as hot only decides the split, never the result.  Rows
+    with a hot key join a broadcast of the matching ``right`` rows --
+    ``right`` must have one row per key, so that side is bounded too -- and
+    the rest take an ordinary shuffle join in which no key is hot.  ``how``
+    is ``"inner"`` or ``"left"``.
+    """
+    if how not in ("inner", "left"):
+        raise ValueError("how must be 'inner' or 'left'")
+    keys = (left if key_source is None else key_source).select(key)
+    total = keys.count()
+    counts = keys.groupBy(key).agg(F.count(F.lit(1)).alias("__n"))
+    hot = F.broadcast(counts.where(F.col("__n") >= F.lit(max(1.0, total * min_share)))
+                      .select(key))
+    right_hot = F.broadcast(right.join(hot, key, "left_semi"))
+    hot_part = left.join(hot, key, "left_semi").join(right_hot, key, how)
+    cold_part = left.join(hot, key, "left_anti").join(right, key, how)
+    return hot_part.unionByName(cold_part)

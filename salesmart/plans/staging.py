@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import present, ratio_half_even, to_day
-from salesmart.operators import collapse_copies, run_concurrently
+from salesmart.operators import collapse_copies, run_concurrently, skew_split_join
 from salesmart.plans import geography
 from salesmart.sources import Sources
 
@@ -95,14 +95,14 @@ def undated_film_payments(src: Sources) -> DataFrame:
 def ingest_film_payments(src: Sources) -> DataFrame:
     """Staged film payments: one clean row per dated payment with both countries.
 
-    ``home_country`` comes from the customer's address.  The join on
-    customer id is a shuffle join on a skewed key (one corporate account
-    holds a large share of payments); adaptive execution splits the hot
-    partition into several tasks.
+    ``home_country`` comes from the customer's address.  Customer id is a
+    skewed key (one corporate account holds a large share of payments), so
+    the hot customers are split off and joined against a broadcast of their
+    own homes, while the rest take an ordinary shuffle join.
     """
-    homes = geography.customer_homes(src).withColumnRenamed("customer_id", "h_customer_id")
-    return (dated_film_payments(src)
-            .join(homes, F.col("customer_id") == F.col("h_customer_id"), "left")
+    homes = geography.customer_homes(src).select("customer_id", "home_country")
+    return (skew_split_join(dated_film_payments(src), homes, "customer_id", "left",
+                            key_source=src.film_payment.select("customer_id"))
             .select("payment_id", "customer_id", "sale_day", "amount", "store_country",
                     "home_country"))
 

@@ -55,3 +55,17 @@ def test_spelling_key(spark):
     assert got[0] == got[1] == "united states"
     assert got[3] == got[4]
     assert got[5] == "usa"
+
+
+def test_skew_split_join_equals_plain_join(spark):
+    from salesmart.operators import skew_split_join
+
+    # Key 1 holds most rows; key 9 has no match on the right.
+    left = spark.createDataFrame([(i, 1 if i % 4 else (i % 7) + 2) for i in range(400)]
+                                 + [(1000, 9), (1001, None)], "id long, k long")
+    right = spark.createDataFrame([(k, f"v{k}") for k in range(1, 8)], "k long, v string")
+    for how in ("left", "inner"):
+        got = sorted(tuple(r) for r in skew_split_join(left, right, "k", how)
+                     .select("id", "k", "v").collect())
+        want = sorted(tuple(r) for r in left.join(right, "k", how).select("id", "k", "v").collect())
+        assert got == want, how
