@@ -662,6 +662,95 @@ UNION ALL SELECT 'dim_channel', COUNT(*) FROM dim_channel
 UNION ALL SELECT 'fact_sales', COUNT(*) FROM fact_sales
 UNION ALL SELECT 'fact_customer', COUNT(*) FROM fact_customer"""
 
+# ------------------------------------------------------- more report views
+
+FORMATTED_TOP_COUNTRIES = f"""
+SELECT rank, country, first_year, second_year,
+       '$' || format('{{:,}}', CAST(round_even(revenue_first_year, 0) AS BIGINT))
+         AS revenue_first_year,
+       '$' || format('{{:,}}', CAST(round_even(revenue_second_year, 0) AS BIGINT))
+         AS revenue_second_year,
+       '$' || format('{{:,}}', CAST(round_even(total_revenue, 0) AS BIGINT)) AS total_revenue
+FROM ({TOP_COUNTRIES_RECENT_YEARS}) t"""
+
+
+def _rule(table: str, column: str, rule: str, broken: str) -> str:
+    return (f"SELECT '{table}' AS table_name, '{column}' AS column_name, '{rule}' AS rule, "
+            f"CAST(COUNT(*) FILTER (WHERE {broken}) AS BIGINT) AS violations FROM {table}")
+
+
+_NOT_NULL = [("dim_date", "date_id"), ("dim_date", "date_val"), ("dim_country", "country_id"),
+             ("dim_country", "country_name"), ("dim_channel", "channel_id"),
+             ("dim_channel", "channel"), ("fact_sales", "fact_sales_id"),
+             ("fact_sales", "date_id"), ("fact_sales", "store_country_id"),
+             ("fact_sales", "channel_id"), ("fact_customer", "customer_country_id"),
+             ("fact_customer", "channel_id"), ("fact_customer", "num_customers")]
+_MAX_LENGTH = [("dim_date", "month_name", 15), ("dim_country", "country_name", 100),
+               ("dim_channel", "channel", 20)]
+_BELOW = [("fact_sales", "total_revenue", "100000000"), ("fact_sales", "average_revenue",
+                                                         "10000000000"),
+          ("fact_sales", "average_units", "10000000000")]
+_AT_MOST = [("fact_sales", "total_units"), ("fact_sales", "num_customers"),
+            ("fact_sales", "min_units"), ("fact_sales", "max_units"),
+            ("fact_customer", "num_customers")]
+
+VALIDATE_MART_COLUMNS = WITH_MART + "\nUNION ALL\n".join(
+    [_rule(t, c, "not_null", f"{c} IS NULL") for t, c in _NOT_NULL]
+    + [_rule(t, c, "max_length", f"length({c}) > {n}") for t, c, n in _MAX_LENGTH]
+    + [_rule(t, c, "width", f"abs({c}) >= {b}") for t, c, b in _BELOW]
+    + [_rule(t, c, "width", f"abs({c}) > 2147483647") for t, c in _AT_MOST])
+
+RECONCILIATION_SUITE = f"""
+SELECT check_name, CAST(NULL AS VARCHAR) AS channel, verdict FROM ({RECONCILE_CUSTOMER_COUNT}) a
+UNION ALL
+SELECT check_name, NULL, verdict FROM ({RECONCILE_TOTAL_REVENUE}) b
+UNION ALL
+SELECT check_name, channel, verdict FROM ({RECONCILE_CHANNEL_REVENUE}) c
+UNION ALL
+SELECT check_name, NULL, verdict FROM ({RECONCILE_TOP_YEAR_COUNTRY}) d
+UNION ALL
+SELECT check_name, NULL, verdict FROM ({RECONCILE_TOP_UNITS}) e"""
+
+UNITS_MATRIX = WITH_MART + f""",
+yrs AS (SELECT year, row_number() OVER (ORDER BY year) AS pos,
+               COUNT(*) OVER () AS n_years
+        FROM (SELECT DISTINCT year FROM sales ORDER BY year DESC LIMIT 3) y),
+top AS (
+  SELECT store_country FROM sales WHERE year IN (SELECT year FROM yrs)
+  GROUP BY store_country ORDER BY SUM(total_units) DESC, store_country LIMIT 3),
+qs AS (
+  SELECT DISTINCT s.store_country, s.quarter FROM sales s
+  WHERE s.year IN (SELECT year FROM yrs) AND s.store_country IN (SELECT store_country FROM top)),
+cells AS (
+  SELECT q.store_country, q.quarter, y.year, y.pos, y.n_years,
+         COALESCE((SELECT SUM(total_units) FROM sales s WHERE s.store_country = q.store_country
+                   AND s.quarter = q.quarter AND s.year = y.year), 0) AS units
+  FROM qs q CROSS JOIN yrs y),
+qrow AS (
+  SELECT store_country, quarter, MAX(n_years) AS n, SUM(units) AS total,
+         {half_even('SUM(units)', 'MAX(n_years)')} AS average
+  FROM cells GROUP BY 1, 2),
+ycol AS (SELECT store_country, year, SUM(units) AS total, COUNT(*) AS nq FROM cells GROUP BY 1, 2),
+ctry AS (
+  SELECT store_country, MAX(n) AS n, SUM(total) AS total, SUM(average) AS avg_sum,
+         COUNT(*) AS nq FROM qrow GROUP BY 1)
+SELECT store_country AS country, 'Q' || CAST(quarter AS VARCHAR) AS row_label,
+       CAST(year AS VARCHAR) AS column_label, CAST(units AS BIGINT) AS units FROM cells
+UNION ALL SELECT store_country, 'Q' || CAST(quarter AS VARCHAR), 'Total', CAST(total AS BIGINT)
+  FROM qrow
+UNION ALL SELECT store_country, 'Q' || CAST(quarter AS VARCHAR), 'Average', CAST(average AS BIGINT)
+  FROM qrow
+UNION ALL SELECT store_country, 'Total', CAST(year AS VARCHAR), CAST(total AS BIGINT) FROM ycol
+UNION ALL SELECT store_country, 'Average', CAST(year AS VARCHAR),
+  CAST({half_even('total', 'nq')} AS BIGINT) FROM ycol
+UNION ALL SELECT store_country, 'Total', 'Total', CAST(total AS BIGINT) FROM ctry
+UNION ALL SELECT store_country, 'Total', 'Average', CAST({half_even('total', 'n')} AS BIGINT)
+  FROM ctry
+UNION ALL SELECT store_country, 'Average', 'Total', CAST({half_even('total', 'nq')} AS BIGINT)
+  FROM ctry
+UNION ALL SELECT store_country, 'Average', 'Average', CAST({half_even('avg_sum', 'nq')} AS BIGINT)
+  FROM ctry"""
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY: dict[str, str] = {
     "ingest_film_payments": INGEST_FILM_PAYMENTS,
@@ -714,4 +803,8 @@ BY_QUERY: dict[str, str] = {
     "late_arriving_payments": LATE_ARRIVING_PAYMENTS,
     "merge_late_sales_into_mart": MERGE_LATE_SALES_INTO_MART,
     "refresh_sales_mart": REFRESH_SALES_MART,
+    "formatted_top_countries": FORMATTED_TOP_COUNTRIES,
+    "validate_mart_columns": VALIDATE_MART_COLUMNS,
+    "reconciliation_suite": RECONCILIATION_SUITE,
+    "units_matrix": UNITS_MATRIX,
 }
