@@ -105,3 +105,18 @@ def test_refresh_removes_its_work_tables(spark, scratch_dir):
     refresh.refresh_sales_mart(src, os.path.join(scratch_dir, "mart")).collect()
     after = set(os.listdir(work)) if os.path.isdir(work) else set()
     assert after <= before
+
+
+def test_render_writes_every_section_and_the_summary(spark, scratch_dir):
+    from salesmart.plans import render
+
+    m = mart_plans.mart_from_sources(fixture_sources(spark))
+    target = os.path.join(scratch_dir, "report")
+    listing = {r.section: r.rows for r in render.render_business_report(
+        spark, mart_plans.denormalize_sales(m), mart_plans.denormalize_customers(m),
+        target).collect()}
+    assert set(listing) == {name for name, _ in render.SECTIONS}
+    assert listing["headline_metrics"] == 1
+    text = "\n".join(r.value for r in spark.read.text(os.path.join(target, "report.md")).collect())
+    assert "best year was 2011" in text
+    assert "| 1 | Canada | $1 | $0 | $9 |" in text
