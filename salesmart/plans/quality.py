@@ -149,14 +149,38 @@ def check_mart_foreign_keys(mart: Mart) -> DataFrame:
 
 # ------------------------------------------------------------------ sources
 
+# Largest id sample pulled for a preview before falling back to a full distinct.
+PREVIEW_SAMPLE_LIMIT = 100_000
+
+
+def smallest_distinct_ids(df: DataFrame, key: str, n: int) -> list:
+    """The ``n`` smallest distinct non-null values of ``key``, exactly.
+
+    The first ``k`` rows in key order (a per-partition top-k, no shuffle)
+    hold every copy of the ids they reach, so once they span ``n`` distinct
+    ids those are the answer; ``k`` grows until they do.  Past
+    ``PREVIEW_SAMPLE_LIMIT`` rows (ids copied very many times) a distinct
+    over the key column answers instead.
+    """
+    ids = df.select(key).where(F.col(key).isNotNull())
+    k = 4 * n
+    while k <= PREVIEW_SAMPLE_LIMIT:
+        head = [r[0] for r in ids.orderBy(key).limit(k).collect()]
+        distinct = sorted(set(head))
+        if len(distinct) >= n or len(head) < k:
+            return distinct[:n]
+        k *= 4
+    return [r[0] for r in ids.distinct().orderBy(key).limit(n).collect()]
+
+
 def preview_source_table(src: Sources, n: int = 5) -> DataFrame:
     """The film payments with the ``n`` smallest distinct ids, copies shown once.
 
-    The ids are found on the id column alone (map-side distinct, then a
-    top-n), and only those rows are fetched.
+    The ids come from a top-k over the id column; the rows are then read
+    with an ``IN`` filter on those ids, which reaches the Parquet scan.
     """
-    ids = src.film_payment.select("payment_id").distinct().orderBy("payment_id").limit(n)
-    rows = src.film_payment.join(F.broadcast(ids), "payment_id", "left_semi")
+    chosen = smallest_distinct_ids(src.film_payment, "payment_id", n)
+    rows = src.film_payment.where(F.col("payment_id").isin(chosen))
     return rows.dropDuplicates(["payment_id"]).select(*src.film_payment.columns)
 
 

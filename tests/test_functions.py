@@ -69,3 +69,13 @@ def test_skew_split_join_equals_plain_join(spark):
                      .select("id", "k", "v").collect())
         want = sorted(tuple(r) for r in left.join(right, "k", how).select("id", "k", "v").collect())
         assert got == want, how
+
+
+def test_smallest_distinct_ids_with_many_copies(spark):
+    from salesmart.plans.quality import smallest_distinct_ids
+
+    # Id 1 is copied 50 times, so the first rows in id order hold few ids.
+    rows = [(1,)] * 50 + [(i,) for i in range(2, 30)] + [(None,)]
+    df = spark.createDataFrame(rows, "payment_id long")
+    assert smallest_distinct_ids(df, "payment_id", 5) == [1, 2, 3, 4, 5]
+    assert smallest_distinct_ids(df.where("payment_id = 1"), "payment_id", 5) == [1]
