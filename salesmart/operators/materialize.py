@@ -38,7 +38,8 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     with _lock:
         for scope in _open_scopes:
             scope.append(path)
-    return df.sparkSession.read.parquet(path)
+    # The schema is known, so reading back skips inferring it from the files.
+    return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def _delete(spark: SparkSession, path: str) -> None:
