@@ -29,6 +29,7 @@ from salesmart.operators import checkpointed, run_concurrently, with_scalars
 from salesmart.plans import staging
 from salesmart.plans.mart import build_mart, build_staging
 from salesmart.sources import Sources
+from salesmart.sources.store import path_exists
 
 MONEY = T.DecimalType(22, 2)
 NATURAL_FACT_COLUMNS = ["date_val", "store_country", "channel", "total_revenue",
@@ -73,6 +74,8 @@ def _loaded_from(src: Sources, mark) -> Sources:
 
 def latest_version(spark: SparkSession, state_dir: str) -> tuple[int, str] | None:
     """The newest stored version and the load time it has processed up to, if any."""
+    if not path_exists(spark, f"{state_dir}/marks"):
+        return None
     try:
         marks = spark.read.parquet(f"{state_dir}/marks")
     except AnalysisException:

@@ -22,6 +22,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def path_exists(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` exists, on whatever file system it names."""
+    jvm = spark.sparkContext._jvm
+    hadoop_path = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(hadoop_path)
+
+
 class MartStore:
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
@@ -31,12 +39,23 @@ class MartStore:
         base = f"{self.root}/v={version}"
         return base if table is None else f"{base}/{table}"
 
-    def latest_version(self) -> int | None:
-        """The newest committed version, or None for an empty store."""
+    def committed(self):
+        """The commit log as a DataFrame, or None before the first commit."""
+        path = f"{self.root}/commits"
+        if not path_exists(self.spark, path):
+            return None
         try:
-            commits = self.spark.read.parquet(f"{self.root}/commits")
+            return self.spark.read.parquet(path)
         except AnalysisException:
             return None
+
+    def latest_version(self, before: int | None = None) -> int | None:
+        """The newest committed version (below ``before`` if given), or None."""
+        commits = self.committed()
+        if commits is None:
+            return None
+        if before is not None:
+            commits = commits.where(F.col("version") < before)
         return commits.agg(F.max("version")).first()[0]
 
     def next_version(self) -> int:

@@ -16,7 +16,6 @@ extract may re-send a payment.  The streaming plans therefore
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -94,11 +93,7 @@ class VersionedTotals:
         self.keys, self.measures, self.table = keys, measures, table
 
     def _previous(self, batch_id: int) -> DataFrame | None:
-        try:
-            commits = self.store.spark.read.parquet(f"{self.store.root}/commits")
-        except AnalysisException:
-            return None
-        prev = commits.where(F.col("version") < batch_id + 1).agg(F.max("version")).first()[0]
+        prev = self.store.latest_version(before=batch_id + 1)
         return None if prev is None else self.store.read(self.table, prev)
 
     def merge(self, increments: DataFrame, batch_id: int) -> None:

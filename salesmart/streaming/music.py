@@ -27,7 +27,7 @@ from pyspark.sql.streaming.state import GroupStateTimeout
 from salesmart.functions import present, ratio_half_even
 from salesmart.operators import checkpointed
 from salesmart.plans.staging import MEAN, REVENUE
-from salesmart.sources.store import MartStore
+from salesmart.sources.store import MartStore, path_exists
 
 EVENT_SCHEMA = T.StructType([
     T.StructField("kind", T.StringType()),
@@ -135,17 +135,15 @@ class MusicDailySink:
         self.store = MartStore(spark, f"{target.rstrip('/')}/daily")
 
     def _stored_invoices(self) -> DataFrame | None:
+        if not path_exists(self.spark, self.invoices_path):
+            return None
         try:
             return self.spark.read.parquet(self.invoices_path)
         except AnalysisException:
             return None
 
     def _previous_daily(self, batch_id: int) -> DataFrame | None:
-        try:
-            commits = self.spark.read.parquet(f"{self.store.root}/commits")
-        except AnalysisException:
-            return None
-        prev = commits.where(F.col("version") < batch_id + 1).agg(F.max("version")).first()[0]
+        prev = self.store.latest_version(before=batch_id + 1)
         return None if prev is None else self.store.read("daily", prev)
 
     def __call__(self, changed: DataFrame, batch_id: int) -> None:
