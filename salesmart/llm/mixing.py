@@ -15,12 +15,13 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
 from salesmart.llm.text_arrays import text_slices
 from salesmart.operators import checkpointed
 
 
-@F.arrow_udf("long")
+@F.arrow_udf(LongType())
 def word_count(text: pa.Array) -> pa.Array:
     """Number of words of each text; 0 for null."""
     return pa.array(np.concatenate([np.zeros(0, int), *(texts.words().counts() for texts in text_slices(text))]))

@@ -10,7 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import mixing, near_duplicates, perplexity_rules, personal_data, sentencepiece_codec, text_quality
+from salesmart.llm import (mixing, near_duplicates, neighbour_graph, page_templates, perplexity_rules, personal_data,
+                           sentencepiece_codec, text_quality)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -68,3 +69,16 @@ def score_quality(spark: SparkSession, root: str) -> DataFrame:
     found = text_quality.quality_scores(_table(spark, root, "documents"), labels)
     return found.select(F.col("id").alias("doc_id"), F.coalesce(held_out("id"), F.lit(False)).alias("held_out"),
                         "score", (F.col("score") >= 0.5).cast("int").alias("predicted"))
+
+
+def page_texts(spark: SparkSession, root: str) -> DataFrame:
+    """Main text of each web page."""
+    found = page_templates.extract_main_text(_table(spark, root, "pages"))
+    return found.select(F.col("id").alias("page_id"), "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The ten nearest embeddings of every hundredth one."""
+    vectors = _table(spark, root, "embeddings")
+    found = neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0").select("vec_id"))
+    return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
