@@ -12,12 +12,6 @@ def to_day(col: Column | str) -> Column:
     Text that is not a date gives null rather than an error.
     """
     c = F.col(col) if isinstance(col, str) else col
-    return c.cast("date")
-
-
-def text_to_day(col: Column | str) -> Column:
-    """Date text to a date; unparseable text gives null (ANSI-safe)."""
-    c = F.col(col) if isinstance(col, str) else col
     return c.try_cast("date")
 
 

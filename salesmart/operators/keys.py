@@ -37,6 +37,7 @@ def grouped_position_key(df: DataFrame, group: str, order: Sequence[str], name:
         (F.sum("__n").over(Window.orderBy(group).rowsBetween(Window.unboundedPreceding, -1)))
         .alias("__offset"))
     within = F.row_number().over(Window.partitionBy(group).orderBy(*order))
-    return (df.join(F.broadcast(offsets), group, "inner")
+    offsets = offsets.withColumnRenamed(group, "__group")
+    return (df.join(F.broadcast(offsets), F.col(group).eqNullSafe(F.col("__group")), "left")
             .withColumn(name, (F.coalesce(F.col("__offset"), F.lit(0)) + within).cast("long"))
-            .drop("__offset"))
+            .drop("__offset", "__group"))

@@ -1,15 +1,13 @@
 """Approximate dashboard figures and a simple revenue forecast.
 
-The approximate queries trade exactness for a fixed, small aggregation state:
-a HyperLogLog++ sketch per group for distinct customers and a quantile
-summary per country for payment amounts.  Both combine map-side, so the
-shuffle carries one sketch per group per task instead of customer ids or
-amounts.
+Distinct customers are counted with a HyperLogLog++ sketch per group, and
+payment amounts are first counted by value.  Both combine map-side, so the
+shuffle carries a small summary of each task instead of its rows.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -48,20 +46,27 @@ def approx_distinct_customers(src: Sources, rsd: float = 0.01) -> DataFrame:
                  .alias("approx_customers")))
 
 
-def approx_payment_quantiles(src: Sources, accuracy: int = 10000) -> DataFrame:
-    """Exact payment count and approximate median and 90th percentile per store country.
+def approx_payment_quantiles(src: Sources) -> DataFrame:
+    """Payment count, median and 90th percentile of the amounts per store country.
 
     Placed film payments (distinct, dated, staff-store country), refunds and
-    zero amounts included.  ``accuracy`` bounds the rank error at
-    ``n / accuracy``; each returned value is one of the country's amounts.
+    zero amounts included.  Prices repeat so much that counting each
+    country's amounts leaves a small table; running totals over it give the
+    smallest amount that the wanted share doesn't exceed, with no rank error.
     """
     pay = staging.dated_film_payments(src).where(F.col("store_country").isNotNull())
-    q = F.percentile_approx("amount", [0.5, 0.9], accuracy)
-    return (pay.groupBy("store_country")
-            .agg(F.count(F.lit(1)).cast("long").alias("payments"), q.alias("q"))
-            .select("store_country", "payments",
-                    F.col("q")[0].cast(T.DecimalType(7, 2)).alias("p50"),
-                    F.col("q")[1].cast(T.DecimalType(7, 2)).alias("p90")))
+    counts = pay.groupBy("store_country", "amount").agg(F.count(F.lit(1)).alias("n"))
+    country = Window.partitionBy("store_country")
+    upto = country.orderBy("amount").rowsBetween(Window.unboundedPreceding, 0)
+    ranked = counts.select("store_country", "amount", F.sum("n").over(country).alias("payments"),
+                           F.sum("n").over(upto).alias("upto"))
+
+    def quantile(tenths: int, name: str) -> Column:
+        reached = F.col("upto") * 10 >= F.col("payments") * tenths
+        return F.min(F.when(reached, F.col("amount"))).cast(T.DecimalType(7, 2)).alias(name)
+
+    return ranked.groupBy("store_country").agg(
+        F.max("payments").cast("long").alias("payments"), quantile(5, "p50"), quantile(9, "p90"))
 
 
 def forecast_quarterly_revenue(series: DataFrame, horizon: int = 4) -> DataFrame:

@@ -234,6 +234,37 @@ def stored_mart(spark: SparkSession, stg: Staging) -> Mart:
                 fact_sales=fact_sales, fact_customer=fact_customer)
 
 
+def report_sales(src: Sources) -> DataFrame:
+    """The attributes of :func:`denormalize_sales`, straight from the daily staging.
+
+    Reports need no surrogate keys, so neither dimensions nor customer tables
+    are built for them.  Stored once, as most reports read it several times.
+    """
+    def build(s: Sources) -> DataFrame:
+        daily = staging.daily_sales_film(s).unionByName(staging.daily_sales_music(s))
+        parts = calendar_parts("trans_date")
+        return checkpointed(daily.select(
+            F.col("trans_date").alias("date_val"),
+            *[parts[name].cast("int").alias(name) for name in ("year", "quarter", "month")],
+            parts["month_name"].alias("month_name"), "store_country", "channel",
+            F.col("total_revenue").cast(T.DecimalType(20, 4)).alias("total_revenue"),
+            "total_units", "num_customers"), "report-sales")
+
+    return src.derived("report_sales", build)
+
+
+def report_customers(src: Sources) -> DataFrame:
+    """The rows of :func:`denormalize_customers`, straight from the customer staging."""
+    return (staging.customers_by_home_country_film(src)
+            .unionByName(staging.customers_by_home_country_music(src))
+            .select("customer_country", "channel", F.col("num_customers").cast("long").alias("num_customers")))
+
+
+def dates_from_sources(src: Sources) -> DataFrame:
+    """The date dimension alone; only the daily staging is computed."""
+    return build_dim_date(build_staging(src))
+
+
 def mart_from_sources(src: Sources) -> Mart:
     """The mart over stored staging, each table stored once."""
     return src.derived("mart", lambda s: stored_mart(s.spark, staging_from_sources(s)))

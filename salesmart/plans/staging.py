@@ -263,20 +263,26 @@ def customers_by_home_country_music(src: Sources) -> DataFrame:
             .withColumn("channel", F.lit("music")))
 
 
-def write_ingest(src: Sources, target: str) -> dict[str, str]:
-    """Stage both sources under ``target``, with their quarantines; return the table paths.
-
-    Writes ``film_payments`` and ``music_invoices`` (one clean row per sale)
-    and ``quarantine_undated_payments`` and ``quarantine_orphan_lines``.
-    The writes run as concurrent jobs.
-    """
-    outputs = {
-        "film_payments": ingest_film_payments(src),
-        "quarantine_undated_payments": undated_film_payments(src),
-        "music_invoices": ingest_music_invoices(src),
-        "quarantine_orphan_lines": orphan_invoice_lines(src),
-    }
+def _write_all(outputs: dict[str, DataFrame], target: str) -> dict[str, str]:
+    """Write tables under ``target`` as concurrent jobs; return their paths."""
     paths = {name: f"{target.rstrip('/')}/{name}" for name in outputs}
     run_concurrently([lambda n=n, df=df: df.write.mode("overwrite").parquet(paths[n])
                       for n, df in outputs.items()])
     return paths
+
+
+def write_film_ingest(src: Sources, target: str) -> dict[str, str]:
+    """Write ``film_payments``, one clean row per sale, and ``quarantine_undated_payments``."""
+    return _write_all({"film_payments": ingest_film_payments(src),
+                       "quarantine_undated_payments": undated_film_payments(src)}, target)
+
+
+def write_music_ingest(src: Sources, target: str) -> dict[str, str]:
+    """Write ``music_invoices``, one clean row per sale, and ``quarantine_orphan_lines``."""
+    return _write_all({"music_invoices": ingest_music_invoices(src),
+                       "quarantine_orphan_lines": orphan_invoice_lines(src)}, target)
+
+
+def write_ingest(src: Sources, target: str) -> dict[str, str]:
+    """Stage both sources under ``target``, with their quarantines; return the table paths."""
+    return write_film_ingest(src, target) | write_music_ingest(src, target)

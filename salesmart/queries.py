@@ -1,8 +1,9 @@
 """Named queries: one function of ``(spark, root)`` per query.
 
 ``root`` is a folder holding the twelve source tables as
-``<table>.parquet``.  Each function reads them strictly (declared schemas),
-builds what it needs lazily and returns a DataFrame; nothing is collected.
+``<table>.parquet``.  Each function reads them strictly (declared schemas)
+and returns a DataFrame.  Tables that a result reads several times are stored
+first, so some functions run Spark jobs before they return.
 Jobs that must write (refresh, report rendering, incremental merge,
 streaming) write under the session's shared folder (``spark.checkpoint.dir``)
 unless a target is given.
@@ -33,14 +34,6 @@ def _mart(spark: SparkSession, root: str) -> mart_plans.Mart:
     return mart_plans.mart_from_sources(_sources(spark, root))
 
 
-def _sales(spark: SparkSession, root: str) -> DataFrame:
-    return mart_plans.denormalize_sales(_mart(spark, root))
-
-
-def _customers(spark: SparkSession, root: str) -> DataFrame:
-    return mart_plans.denormalize_customers(_mart(spark, root))
-
-
 def _work_dir(spark: SparkSession, job: str, root: str, fresh: bool) -> str:
     """A folder for a writing job under the shared folder.
 
@@ -54,11 +47,15 @@ def _work_dir(spark: SparkSession, job: str, root: str, fresh: bool) -> str:
 # ------------------------------------------------------------------ staging
 
 def ingest_film_payments(spark: SparkSession, root: str) -> DataFrame:
-    return staging.ingest_film_payments(_sources(spark, root))
+    """Stage the film source and quarantine undated payments; the staged rows, read back."""
+    written = staging.write_film_ingest(_sources(spark, root), _work_dir(spark, "ingest", root, fresh=True))
+    return spark.read.parquet(written["film_payments"])
 
 
 def ingest_music_invoices(spark: SparkSession, root: str) -> DataFrame:
-    return staging.ingest_music_invoices(_sources(spark, root))
+    """Stage the music source and quarantine lines without an invoice; the staged rows, read back."""
+    written = staging.write_music_ingest(_sources(spark, root), _work_dir(spark, "ingest", root, fresh=True))
+    return spark.read.parquet(written["music_invoices"])
 
 
 def daily_sales_film(spark: SparkSession, root: str) -> DataFrame:
@@ -84,7 +81,7 @@ def build_dim_country(spark: SparkSession, root: str) -> DataFrame:
 
 
 def build_dim_date(spark: SparkSession, root: str) -> DataFrame:
-    return _mart(spark, root).dim_date
+    return mart_plans.dates_from_sources(_sources(spark, root))
 
 
 def build_fact_sales(spark: SparkSession, root: str) -> DataFrame:
@@ -96,83 +93,82 @@ def build_fact_customer(spark: SparkSession, root: str) -> DataFrame:
 
 
 def denormalize_sales(spark: SparkSession, root: str) -> DataFrame:
-    return _sales(spark, root)
+    return mart_plans.denormalize_sales(_mart(spark, root))
 
 
 def denormalize_customers(spark: SparkSession, root: str) -> DataFrame:
-    return _customers(spark, root)
+    return mart_plans.denormalize_customers(_mart(spark, root))
 
 
 # ------------------------------------------------------------------ reports
 
 def best_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.best_year(_sales(spark, root))
+    return reports.best_year(mart_plans.report_sales(_sources(spark, root)))
 
 
 def best_year_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.best_year_country(_sales(spark, root))
+    return reports.best_year_country(mart_plans.report_sales(_sources(spark, root)))
 
 
 def runner_up_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.runner_up_country(_sales(spark, root))
+    return reports.runner_up_country(mart_plans.report_sales(_sources(spark, root)))
 
 
 def top_countries_recent_years(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_countries_recent_years(_sales(spark, root))
+    return reports.top_countries_recent_years(mart_plans.report_sales(_sources(spark, root)))
 
 
 def formatted_top_countries(spark: SparkSession, root: str) -> DataFrame:
-    return reports.formatted_top_countries(_sales(spark, root))
+    return reports.formatted_top_countries(mart_plans.report_sales(_sources(spark, root)))
 
 
 def year_range(spark: SparkSession, root: str) -> DataFrame:
-    return reports.year_range(_sales(spark, root))
+    return reports.year_range(mart_plans.report_sales(_sources(spark, root)))
 
 
 def quarterly_revenue_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarterly_revenue_by_country(_sales(spark, root))
+    return reports.quarterly_revenue_by_country(mart_plans.report_sales(_sources(spark, root)))
 
 
 def revenue_by_channel_year(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_by_channel_year(_sales(spark, root))
+    return reports.revenue_by_channel_year(mart_plans.report_sales(_sources(spark, root)))
 
 
 def quarterly_revenue_series(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarterly_revenue_series(_sales(spark, root))
+    return reports.quarterly_revenue_series(mart_plans.report_sales(_sources(spark, root)))
 
 
 def quarterly_revenue_growth(spark: SparkSession, root: str) -> DataFrame:
-    return reports.quarterly_revenue_growth(_sales(spark, root))
+    return reports.quarterly_revenue_growth(mart_plans.report_sales(_sources(spark, root)))
 
 
 def revenue_rollup_by_period(spark: SparkSession, root: str) -> DataFrame:
-    return reports.revenue_rollup_by_period(_sales(spark, root))
+    return reports.revenue_rollup_by_period(mart_plans.report_sales(_sources(spark, root)))
 
 
 def top_countries_by_units(spark: SparkSession, root: str) -> DataFrame:
-    return reports.top_countries_by_units(_sales(spark, root))
+    return reports.top_countries_by_units(mart_plans.report_sales(_sources(spark, root)))
 
 
 def units_matrix(spark: SparkSession, root: str) -> DataFrame:
-    return reports.units_matrix(_sales(spark, root))
+    return reports.units_matrix(mart_plans.report_sales(_sources(spark, root)))
 
 
 def customers_by_country(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customers_by_country(_customers(spark, root))
+    return reports.customers_by_country(mart_plans.report_customers(_sources(spark, root)))
 
 
 def customer_summary(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customer_summary(_customers(spark, root))
+    return reports.customer_summary(mart_plans.report_customers(_sources(spark, root)))
 
 
 def customers_by_channel(spark: SparkSession, root: str) -> DataFrame:
-    return reports.customers_by_channel(_customers(spark, root))
+    return reports.customers_by_channel(mart_plans.report_customers(_sources(spark, root)))
 
 
 def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
-    m = _mart(spark, root)
-    return reports.headline_metrics(mart_plans.denormalize_sales(m),
-                                    mart_plans.denormalize_customers(m))
+    src = _sources(spark, root)
+    return reports.headline_metrics(mart_plans.report_sales(src), mart_plans.report_customers(src))
 
 
 # ------------------------------------------------------------------ quality
@@ -320,4 +316,4 @@ def approx_payment_quantiles(spark: SparkSession, root: str) -> DataFrame:
 
 
 def forecast_quarterly_revenue(spark: SparkSession, root: str) -> DataFrame:
-    return analytics.forecast_quarterly_revenue(reports.quarterly_revenue_series(_sales(spark, root)))
+    return analytics.forecast_quarterly_revenue(reports.quarterly_revenue_series(mart_plans.report_sales(_sources(spark, root))))

@@ -2,22 +2,21 @@
 
 Layout under the store's root::
 
-    v=<n>/<table>/     one Parquet folder per table of version n
-    commits/           one small Parquet file per committed version
-
-Writers put every table of a new version in place (overwriting any partial
-attempt at the same version) and then append one commit row.  Readers
-resolve the newest committed version, so they never see a mix of two
-refreshes, and a writer that stops halfway leaves only an uncommitted
-folder that the next attempt overwrites.  Everything goes through Spark's
+    v=<n>-<attempt>/<table>/   one Parquet folder per table that an attempt at version n wrote
+    commits/                   one small Parquet file per committed version
+
+Writers put every table of a new version into a folder of their own and then
+append one commit row that names it.  Readers resolve the newest committed
+version, so they never see a mix of two refreshes, and a writer that stops
+halfway leaves only a folder that no commit names.  Everything goes through Spark's
 own readers and writers, so the root can be any shared file system.
 """
 
 from __future__ import annotations
 
 import datetime as dt
+import uuid
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,24 +29,28 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return fs.exists(hadoop_path)
 
 
+COMMIT_SCHEMA = "version int, committed_at timestamp_ntz, folder string"
+
+
 class MartStore:
+    """One writer's or reader's view of a store.
+
+    Every instance writes to folders of its own, and a commit row names the
+    folder that holds its version.  Two writers therefore never touch each
+    other's files; if both commit one version, the later commit counts.  An
+    instance keeps to the folder it first read a version from.
+    """
+
     def __init__(self, spark: SparkSession, root: str):
         self.spark = spark
         self.root = root.rstrip("/")
+        self._attempt = uuid.uuid4().hex
+        self._folders: dict[int, str] = {}
 
-    def version_path(self, version: int, table: str | None = None) -> str:
-        base = f"{self.root}/v={version}"
-        return base if table is None else f"{base}/{table}"
-
-    def committed(self):
+    def committed(self) -> DataFrame | None:
         """The commit log as a DataFrame, or None before the first commit."""
         path = f"{self.root}/commits"
-        if not path_exists(self.spark, path):
-            return None
-        try:
-            return self.spark.read.parquet(path)
-        except AnalysisException:
-            return None
+        return self.spark.read.schema(COMMIT_SCHEMA).parquet(path) if path_exists(self.spark, path) else None
 
     def latest_version(self, before: int | None = None) -> int | None:
         """The newest committed version (below ``before`` if given), or None."""
@@ -62,19 +65,28 @@ class MartStore:
         latest = self.latest_version()
         return 1 if latest is None else latest + 1
 
+    def _own_folder(self, version: int) -> str:
+        return f"v={version}-{self._attempt}"
+
     def write_table(self, version: int, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(self.version_path(version, table))
+        df.write.mode("overwrite").parquet(f"{self.root}/{self._own_folder(version)}/{table}")
 
     def commit(self, version: int) -> None:
-        """Make ``version`` the one readers see."""
+        """Make what this instance wrote as ``version`` the one readers see."""
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(version, stamp)],
-                                         "version int, committed_at timestamp_ntz")
+        row = self.spark.createDataFrame([(version, stamp, self._own_folder(version))], COMMIT_SCHEMA)
         row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        self._folders[version] = self._own_folder(version)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:
         """A table of ``version`` (default: the newest committed one)."""
         version = self.latest_version() if version is None else version
         if version is None:
             raise FileNotFoundError(f"no committed version under {self.root}")
-        return self.spark.read.parquet(self.version_path(version, table))
+        if version not in self._folders:
+            last = (self.committed().where(F.col("version") == version)
+                    .agg(F.max_by("folder", F.struct("committed_at", "folder"))).first()[0])
+            if last is None:
+                raise FileNotFoundError(f"version {version} was never committed under {self.root}")
+            self._folders[version] = last
+        return self.spark.read.parquet(f"{self.root}/{self._folders[version]}/{table}")

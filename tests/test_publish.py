@@ -120,3 +120,18 @@ def test_render_writes_every_section_and_the_summary(spark, scratch_dir):
     text = "\n".join(r.value for r in spark.read.text(os.path.join(target, "report.md")).collect())
     assert "best year was 2011" in text
     assert "| 1 | Canada | $1 | $0 | $9 |" in text
+
+
+def test_two_writers_of_one_version_never_mix(spark, scratch_dir):
+    first, second = MartStore(spark, scratch_dir), MartStore(spark, scratch_dir)
+    tables = ["a", "b"]
+    for step in range(2):  # both write the same version, table by table in turn
+        for name, store in (("first", first), ("second", second)):
+            store.write_table(1, tables[step], spark.createDataFrame([(name,)], "writer string"))
+    first.commit(1)
+    reader = MartStore(spark, scratch_dir)
+    assert reader.read("a").first()[0] == "first"
+    second.commit(1)
+    assert reader.read("b").first()[0] == "first"
+    later = MartStore(spark, scratch_dir)
+    assert [later.read(t).first()[0] for t in tables] == ["second", "second"]
