@@ -106,8 +106,7 @@ def _sketched(docs: DataFrame, id_col: str, text_col: str, length: int) -> DataF
         sketch, f"id {source.schema['id'].dataType.simpleString()}, key binary, labels array<long>")
 
 
-def linked(keys: list[bytes], sets: list[np.ndarray], left: np.ndarray, right: np.ndarray,
-           threshold: float) -> np.ndarray:
+def linked(sets: list[np.ndarray], left: np.ndarray, right: np.ndarray, threshold: float) -> np.ndarray:
     """Matrix of the pairs of ``left`` and ``right`` sets that are similar enough."""
     every, column = np.unique(np.concatenate(sets), return_inverse=True)
     row = np.repeat(np.arange(len(sets)), [len(s) for s in sets])
@@ -135,7 +134,7 @@ def _compare(threshold: float):
         left, right = np.flatnonzero(block == low), np.flatnonzero(block == high)
         links = np.zeros((len(keys), len(keys)), bool)
         if len(left) and len(right):
-            found = linked(keys, sets, left, right, threshold)
+            found = linked(sets, left, right, threshold)
             links[np.ix_(left, right)] = found
             links[np.ix_(right, left)] |= found.T
         np.fill_diagonal(links, False)
