@@ -9,11 +9,11 @@ window over all of a channel's customers.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from salesmart.functions import present, to_day
+from salesmart.functions import present, quarter_index, to_day
 from salesmart.operators import top_k
 from salesmart.plans import geography, staging
 from salesmart.sources import Sources
@@ -98,6 +98,66 @@ def customer_purchase_profile(src: Sources) -> DataFrame:
                  F.sum("value").cast(MONEY).alias("revenue")))
 
 
+def customer_cohort_retention(src: Sources) -> DataFrame:
+    """Customers won in each quarter: how many still buy in later quarters, and what they spend.
+
+    A customer's cohort in a channel is the quarter of their first dated
+    purchase there.  Purchases are summed per customer and quarter first, so
+    the window over one customer sees at most one row per quarter.
+    """
+    film = _film_purchases(src, dated_only=True).withColumn("channel", F.lit("film"))
+    music = _music_purchases(src).where(F.col("day").isNotNull()).withColumn("channel", F.lit("music"))
+    active = (film.unionByName(music)
+              .groupBy("channel", "customer_id", quarter_index(F.year("day"), F.quarter("day")).alias("at"))
+              .agg(F.sum("value").alias("revenue")))
+    first = F.min("at").over(Window.partitionBy("channel", "customer_id"))
+    cohorts = (active.withColumn("cohort", first)
+               .groupBy("channel", "cohort", (F.col("at") - F.col("cohort")).alias("quarters_since"))
+               .agg(F.count(F.lit(1)).alias("active_customers"), F.sum("revenue").alias("revenue")))
+    # The whole cohort buys in its own quarter, the only one with quarters_since 0.
+    size = F.max(F.when(F.col("quarters_since") == 0, F.col("active_customers"))).over(
+        Window.partitionBy("channel", "cohort"))
+    return cohorts.withColumn("cohort_customers", size).select(
+        "channel", F.floor(F.col("cohort") / 4).cast("int").alias("cohort_year"),
+        (F.col("cohort") % 4 + 1).cast("int").alias("cohort_quarter"),
+        F.col("quarters_since").cast("int"), "cohort_customers", "active_customers",
+        F.col("revenue").cast(MONEY), (F.col("active_customers") / F.col("cohort_customers")).alias("retention"))
+
+
+def _accounts(channel: str, customers: DataFrame, purchases: DataFrame) -> DataFrame:
+    """Every account of a channel with its tidied email, number of purchases and revenue."""
+    spent = purchases.groupBy("customer_id").agg(F.count(F.lit(1)).alias("purchases"),
+                                                 F.sum("value").alias("revenue"))
+    email = F.lower(F.regexp_replace("email", r"(?U)^\s+|\s+$", ""))
+    return (customers.select("customer_id", F.when(present(email), email).alias("email"))
+            .join(spent, "customer_id", "left").withColumn("channel", F.lit(channel)))
+
+
+def unified_customer_register(src: Sources) -> DataFrame:
+    """One row per person behind the accounts of both channels, with what they spent in each.
+
+    Accounts with the same email, ignoring case and outer white space, are
+    one person; an account without an email is a person of its own.  The
+    person is named by the first account: film before music, then smallest id.
+    """
+    accounts = (_accounts("film", src.film_customer, _film_purchases(src, dated_only=False))
+                .unionByName(_accounts("music", src.music_customers, _music_purchases(src))))
+    account = F.struct("channel", "customer_id")
+
+    def of(channel: str, value) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("channel") == channel, value)), F.lit(0))
+
+    people = accounts.groupBy("email", F.when(F.col("email").isNull(), account).alias("alone")).agg(
+        F.min(account).alias("first"),
+        *[of(c, F.lit(1)).cast("long").alias(f"{c}_accounts") for c in ("film", "music")],
+        *[of(c, F.col("revenue")).cast(MONEY).alias(f"{c}_revenue") for c in ("film", "music")],
+        *[(of(c, F.col("purchases")) > 0).alias(f"{c}_buyer") for c in ("film", "music")])
+    preference = (F.when(F.col("film_buyer") & F.col("music_buyer"), "both").when(F.col("film_buyer"), "film")
+                  .when(F.col("music_buyer"), "music").otherwise("none"))
+    return people.select("first.channel", "first.customer_id", "email", "film_accounts", "music_accounts",
+                         "film_revenue", "music_revenue", preference.alias("preference"))
+
+
 # Segment rules on 1-5 recency (R), frequency (F) and monetary (M) scores,
 # checked in this order; the first match names the segment.
 SEGMENT_RULES = [

@@ -163,10 +163,11 @@ def invoice_lines(src: Sources) -> DataFrame:
     """
     def build(s: Sources) -> DataFrame:
         return (s.music_invoice_items
-                .select("invoice_id", "invoice_line_id", "unit_price", "quantity")
+                .select("invoice_id", "invoice_line_id", "track_id", "unit_price", "quantity")
                 .repartition("invoice_id")
                 .groupBy("invoice_id", "invoice_line_id")
-                .agg(F.max("unit_price").alias("unit_price"), F.max("quantity").alias("quantity")))
+                .agg(F.max("track_id").alias("track_id"), F.max("unit_price").alias("unit_price"),
+                     F.max("quantity").alias("quantity")))
     return src.derived("invoice_lines", build)
 
 

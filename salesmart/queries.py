@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, customers, incremental, quality, reconcile, refresh
 from salesmart.plans import mart as mart_plans
-from salesmart.plans import render, reports, staging
+from salesmart.plans import markets, render, report_tables, reports, staging, statements
 from salesmart.session import shared_dir
 from salesmart.sources import Sources
 
@@ -171,6 +171,28 @@ def headline_metrics(spark: SparkSession, root: str) -> DataFrame:
     return reports.headline_metrics(mart_plans.report_sales(src), mart_plans.report_customers(src))
 
 
+def written_report_tables(spark: SparkSession, root: str) -> DataFrame:
+    src = _sources(spark, root)
+    return report_tables.written_report_tables(mart_plans.report_sales(src), mart_plans.report_customers(src))
+
+
+def revenue_by_harmonized_market(spark: SparkSession, root: str) -> DataFrame:
+    """Write the crosswalk from country strings to markets, then report per market with it."""
+    src = _sources(spark, root)
+    path = f"{_work_dir(spark, 'markets', root, fresh=True)}/crosswalk"
+    markets.market_crosswalk(src).write.parquet(path)
+    return markets.revenue_by_harmonized_market(
+        mart_plans.report_sales(src), mart_plans.report_customers(src), spark.read.parquet(path))
+
+
+def complete_revenue_statement(spark: SparkSession, root: str) -> DataFrame:
+    return statements.complete_revenue_statement(_sources(spark, root))
+
+
+def product_sales(spark: SparkSession, root: str) -> DataFrame:
+    return statements.product_sales(_sources(spark, root))
+
+
 # ------------------------------------------------------------------ quality
 
 def validate_mart_columns(spark: SparkSession, root: str) -> DataFrame:
@@ -235,6 +257,14 @@ def customer_value_segments(spark: SparkSession, root: str) -> DataFrame:
     return customers.customer_value_segments(_sources(spark, root))
 
 
+def customer_cohort_retention(spark: SparkSession, root: str) -> DataFrame:
+    return customers.customer_cohort_retention(_sources(spark, root))
+
+
+def unified_customer_register(spark: SparkSession, root: str) -> DataFrame:
+    return customers.unified_customer_register(_sources(spark, root))
+
+
 # ------------------------------------------------------------ reconciliation
 
 def reconcile_customer_count(spark: SparkSession, root: str) -> DataFrame:
