@@ -59,11 +59,6 @@ def ratio_half_even(numerator: Column | str, denominator: Column | str, scale: i
     return F.when(den_in > 0, value.cast(target))
 
 
-def money(col: Column | str, precision: int = 22) -> Column:
-    """A sum of money as ``decimal(precision, 2)``; ANSI casts fail on overflow."""
-    return _to_col(col).cast(T.DecimalType(precision, 2))
-
-
 def safe_ratio(numerator: Column, denominator: Column) -> Column:
     """``numerator / denominator`` as a double, null when the denominator is 0 or null."""
     return F.try_divide(numerator.cast("double"), denominator.cast("double"))

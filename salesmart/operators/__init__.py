@@ -1,16 +1,15 @@
 """Reusable DataFrame operators."""
 
 from salesmart.operators.dedup import collapse_copies
-from salesmart.operators.joins import (BROADCAST_ROW_LIMIT, Hop, broadcast_if_small, resolve_chain,
-                                       skew_split_join)
-from salesmart.operators.materialize import checkpointed, run_concurrently, work_tables
+from salesmart.operators.joins import BROADCAST_ROW_LIMIT, broadcast_if_small, lookup_join, skew_split_join
 from salesmart.operators.keys import grouped_position_key, position_key
-from salesmart.operators.ranking import arg_max, rank_all, top_k, top_k_per_group
-from salesmart.operators.reshape import pivot_sum, row_total, unpivot
+from salesmart.operators.materialize import checkpointed, run_concurrently, work_tables
+from salesmart.operators.ranking import top_k
+from salesmart.operators.reshape import pivot_sum
 from salesmart.operators.scalars import combine_single_rows, with_scalars
 
 __all__ = [
-    "BROADCAST_ROW_LIMIT", "Hop", "arg_max", "broadcast_if_small", "checkpointed", "collapse_copies",
-    "grouped_position_key", "pivot_sum", "position_key", "rank_all", "resolve_chain",
-    "row_total", "run_concurrently", "skew_split_join", "top_k", "work_tables", "top_k_per_group", "unpivot", "combine_single_rows", "with_scalars",
+    "BROADCAST_ROW_LIMIT", "broadcast_if_small", "checkpointed", "collapse_copies", "combine_single_rows",
+    "grouped_position_key", "lookup_join", "pivot_sum", "position_key", "run_concurrently",
+    "skew_split_join", "top_k", "with_scalars", "work_tables",
 ]

@@ -1,4 +1,4 @@
-"""Join helpers: lookup chains and size-checked broadcasts.
+"""Join helpers: size-checked broadcasts and joins on skewed keys.
 
 Broadcasting is only safe for a side whose size is known to be small.
 ``broadcast_if_small`` materialises a side once, counts it, and broadcasts it
@@ -10,9 +10,6 @@ below ``spark.sql.adaptive.autoBroadcastJoinThreshold``.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from dataclasses import dataclass
-
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -33,37 +30,6 @@ def broadcast_if_small(df: DataFrame, max_rows: int = BROADCAST_ROW_LIMIT) -> Da
     return kept
 
 
-@dataclass(frozen=True)
-class Hop:
-    """One many-to-one step of a lookup chain.
-
-    ``table`` is looked up on ``key`` (unique in the table) and yields
-    ``value`` for the next step.
-    """
-
-    table: DataFrame
-    key: str
-    value: str
-
-
-def resolve_chain(df: DataFrame, start: str, hops: Sequence[Hop], out: str) -> DataFrame:
-    """Follow ``start`` through ``hops`` and add the final value as ``out``.
-
-    Left joins: a null link, or a key with no row, gives a null ``out`` and
-    keeps the input row.  Intermediate columns are dropped.
-    """
-    current = start
-    result = df
-    for i, hop in enumerate(hops):
-        nxt = f"__hop{i}"
-        lookup = hop.table.select(F.col(hop.key).alias(f"__key{i}"), F.col(hop.value).alias(nxt))
-        result = result.join(lookup, F.col(current) == F.col(f"__key{i}"), "left").drop(f"__key{i}")
-        if current != start:
-            result = result.drop(current)
-        current = nxt
-    return result.withColumnRenamed(current, out)
-
-
 def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "left",
                     min_share: float = 0.01, key_source: DataFrame | None = None) -> DataFrame:
     """Join ``left`` to ``right`` on ``key`` with the hot keys of ``left`` split off.
@@ -90,3 +56,16 @@ def skew_split_join(left: DataFrame, right: DataFrame, key: str, how: str = "lef
     hot_part = left.join(hot, key, "left_semi").join(right_hot, key, how)
     cold_part = left.join(hot, key, "left_anti").join(right, key, how)
     return hot_part.unionByName(cold_part)
+
+
+def lookup_join(left: DataFrame, lookup: DataFrame, key: str, key_source: DataFrame | None = None,
+                max_rows: int = BROADCAST_ROW_LIMIT) -> DataFrame:
+    """Left join of ``left`` to a lookup table with one row per ``key``.
+
+    The lookup is broadcast when it has at most ``max_rows`` rows.  A larger
+    one is joined with :func:`skew_split_join`, so keys that many rows of
+    ``left`` share do not gather in one task.
+    """
+    if lookup.count() <= max_rows:
+        return left.join(F.broadcast(lookup), key, "left")
+    return skew_split_join(left, lookup, key, "left", key_source=key_source)

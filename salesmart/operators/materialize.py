@@ -5,25 +5,22 @@ folder the cluster names (``spark.checkpoint.dir``) and read back.  Later
 stages then neither recompute it nor carry its plan, a lost executor costs
 only its own tasks, and the stored copy is columnar, so readers prune
 columns.  (An eager ``DataFrame.checkpoint`` would compute an unpersisted
-frame twice: once to count it and once to write it.)  Used on aggregated
-stages -- staging and mart tables -- whose size is a small fraction of the
-raw sales.
+frame twice: once to count it and once to write it.)
 """
 
 from __future__ import annotations
 
 import contextlib
-import threading
 import uuid
 from concurrent.futures import ThreadPoolExecutor
+from contextvars import ContextVar, copy_context
 
 from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.session import shared_dir
 
-_scopes = threading.local()
-_open_scopes: list[list[str]] = []
-_lock = threading.Lock()
+# Work tables stored by the job that runs in this context, if it collects them.
+_stored: ContextVar[list[str] | None] = ContextVar("stored_work_tables", default=None)
 
 
 def work_path(df: DataFrame, name: str = "stage") -> str:
@@ -35,9 +32,8 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     """Compute ``df`` once, store it as a work table, return the stored copy."""
     path = work_path(df, name)
     df.write.mode("overwrite").parquet(path)
-    with _lock:
-        for scope in _open_scopes:
-            scope.append(path)
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
     # The schema is known, so reading back skips inferring it from the files.
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
@@ -53,19 +49,17 @@ def _delete(spark: SparkSession, path: str) -> None:
 def work_tables(spark: SparkSession):
     """Remove, on leaving the block, the work tables stored inside it.
 
-    Tables stored by this process while the block is open are removed, so
-    run one such job at a time per process.  Use it around a job whose
-    result no longer reads them, such as a refresh that returns counts from
-    the published store.
+    Only the tables of this job are removed, including those stored by its
+    :func:`run_concurrently` tasks; jobs that run beside it keep theirs.  Use
+    it around a job whose result no longer reads them, such as a refresh that
+    returns counts from the published store.
     """
     created: list[str] = []
-    with _lock:
-        _open_scopes.append(created)
+    token = _stored.set(created)
     try:
         yield created
     finally:
-        with _lock:
-            _open_scopes.remove(created)
+        _stored.reset(token)
         for path in created:
             _delete(spark, path)
 
@@ -81,5 +75,5 @@ def run_concurrently(tasks, max_workers: int = 8) -> list:
     if len(tasks) <= 1:
         return [t() for t in tasks]
     with ThreadPoolExecutor(max_workers=min(max_workers, len(tasks))) as pool:
-        futures = [pool.submit(t) for t in tasks]
+        futures = [pool.submit(copy_context().run, t) for t in tasks]
         return [f.result() for f in futures]

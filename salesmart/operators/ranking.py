@@ -1,4 +1,4 @@
-"""Top-k, n-th ranked and arg-max with deterministic tie breaking.
+"""Top-k with deterministic tie breaking.
 
 Ties are always broken by the listed keys, never by input order, so results
 do not depend on partitioning.
@@ -23,25 +23,3 @@ def top_k(df: DataFrame, k: int, order: OrderSpec, rank_col: str = "rank") -> Da
     """
     limited = df.orderBy(*order).limit(k)
     return limited.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def top_k_per_group(df: DataFrame, group: Sequence[str], k: int, order: OrderSpec,
-                    rank_col: str = "rank") -> DataFrame:
-    """The first ``k`` rows of each group.
-
-    A ``row_number() <= k`` filter lets Spark insert a partial group limit
-    before the shuffle, so each map task sends at most ``k`` rows per group.
-    """
-    w = Window.partitionBy(*group).orderBy(*order)
-    return (df.withColumn(rank_col, F.row_number().over(w).cast("int"))
-            .where(F.col(rank_col) <= k))
-
-
-def rank_all(df: DataFrame, order: OrderSpec, rank_col: str = "rank") -> DataFrame:
-    """1-based position of every row; for small, domain-bounded frames only."""
-    return df.withColumn(rank_col, F.row_number().over(Window.orderBy(*order)).cast("int"))
-
-
-def arg_max(df: DataFrame, order: OrderSpec) -> DataFrame:
-    """The single first row in ``order`` (an empty frame stays empty)."""
-    return df.orderBy(*order).limit(1)

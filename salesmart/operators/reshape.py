@@ -22,17 +22,3 @@ def pivot_sum(df: DataFrame, rows: Sequence[str], pivot: str, values: Sequence,
     if fill is not None:
         wide = wide.na.fill(fill, subset=cols) if cols else wide
     return wide
-
-
-def unpivot(df: DataFrame, ids: Sequence[str], values: Sequence[str], name_col: str,
-            value_col: str) -> DataFrame:
-    """Wide to long: one row per id and value column."""
-    return df.unpivot(list(ids), list(values), name_col, value_col)
-
-
-def row_total(cols: Sequence[str]):
-    """Sum of several columns (null counted as 0)."""
-    total = F.lit(0)
-    for c in cols:
-        total = total + F.coalesce(F.col(c), F.lit(0))
-    return total

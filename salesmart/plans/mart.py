@@ -60,10 +60,6 @@ MART_SCHEMAS: dict[str, T.StructType] = {
                              ("num_customers", _L, False)),
 }
 
-FACT_SALES_COLUMNS = ["fact_sales_id", "date_id", "store_country_id", "channel_id",
-                      "total_revenue", "average_revenue", "total_units", "average_units",
-                      "num_customers", "min_units", "max_units"]
-
 
 @dataclass
 class Staging:

@@ -12,12 +12,13 @@ pre-aggregated key counts, so hot keys are combined before any shuffle.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import present, spelling_key, to_day
-from salesmart.operators import combine_single_rows
 from salesmart.plans import staging
 from salesmart.plans.mart import Mart
 from salesmart.sources import Sources
@@ -125,59 +126,72 @@ def check_mart_primary_keys(mart: Mart) -> DataFrame:
     return out
 
 
-def check_mart_foreign_keys(mart: Mart) -> DataFrame:
-    """Fact rows whose dimension key is null or has no dimension row, per relation.
+def count_references(references: list[tuple[str, str, str]], children: dict[str, DataFrame],
+                     parents: dict[str, DataFrame]) -> DataFrame:
+    """Per (child table, column, parent table): child rows, null and dangling references.
 
-    Fact keys are counted per value first, so the anti-join sees one row
-    per distinct key rather than one per fact row.
+    ``children`` are read once each, whatever their number of references;
+    ``parents`` hold their key as the only column.  References are counted per
+    value before the join, so a value that many rows share is one row there.
     """
-    tables = mart.tables()
-    parts = []
-    for fact, col, dim, key in MART_FOREIGN_KEYS:
-        per_key = tables[fact].groupBy(F.col(col).alias("k")).agg(F.count(F.lit(1)).alias("n"))
-        keys = tables[dim].select(F.col(key).alias("k")).distinct()
-        orphans = per_key.join(keys, "k", "left_anti")
-        checked = per_key.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("checked_rows"))
-        lost = orphans.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_rows"))
-        parts.append(combine_single_rows(checked, lost).select(
-            F.lit(f"{fact}.{col}").alias("relation"), "checked_rows", "orphan_rows"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    names = {ref: f"{ref[0]}.{ref[1]}" for ref in references}
+    spark = next(iter(children.values())).sparkSession
+    # A relation without any child row still gets its line of zeros.
+    counts = spark.createDataFrame([(name, None, 0) for name in names.values()],
+                                   "relation string, ref long, n long")
+    for child, rows in children.items():
+        pairs = [F.struct(F.lit(name).alias("relation"), F.col(ref[1]).cast("long").alias("ref"))
+                 for ref, name in names.items() if ref[0] == child]
+        counts = counts.unionByName(rows.select(F.inline(F.array(*pairs))).groupBy("relation", "ref")
+                                    .agg(F.count(F.lit(1)).alias("n")))
+    keys = reduce(DataFrame.unionByName, [
+        rows.distinct().select(
+            F.explode(F.array(*[F.lit(name) for ref, name in names.items() if ref[2] == parent])).alias("relation"),
+            F.col(rows.columns[0]).cast("long").alias("ref"), F.lit(True).alias("found"))
+        for parent, rows in parents.items()])
+
+    def total(rows: Column) -> Column:
+        return F.sum(F.when(rows, F.col("n")).otherwise(0))
+
+    missing = F.col("ref").isNull()
+    return counts.join(keys, ["relation", "ref"], "left").groupBy("relation").agg(
+        F.sum("n").alias("children"), total(missing).alias("null_refs"),
+        total(~missing & F.col("found").isNull()).alias("orphan_refs"))
 
 
-# ------------------------------------------------------------------ sources
+def check_mart_foreign_keys(mart: Mart) -> DataFrame:
+    """Fact rows whose dimension key is null or has no dimension row, per relation."""
+    tables = mart.tables()
+    references = [(fact, column, dim) for fact, column, dim, _ in MART_FOREIGN_KEYS]
+    counted = count_references(references, {fact: tables[fact] for fact, _, _ in references},
+                               {dim: tables[dim].select(key) for _, _, dim, key in MART_FOREIGN_KEYS})
+    return counted.select("relation", F.col("children").alias("checked_rows"),
+                          (F.col("null_refs") + F.col("orphan_refs")).alias("orphan_rows"))
 
-# Largest id sample pulled for a preview before falling back to a full distinct.
-PREVIEW_SAMPLE_LIMIT = 100_000
 
+# ------------------------------------------------------------------ sources
 
 def smallest_distinct_ids(df: DataFrame, key: str, n: int) -> list:
-    """The ``n`` smallest distinct non-null values of ``key``, exactly.
+    """The ``n`` smallest distinct non-null values of ``key``.
 
-    The first ``k`` rows in key order (a per-partition top-k, no shuffle)
-    hold every copy of the ids they reach, so once they span ``n`` distinct
-    ids those are the answer; ``k`` grows until they do.  Past
-    ``PREVIEW_SAMPLE_LIMIT`` rows (ids copied very many times) a distinct
-    over the key column answers instead.
+    Each is the minimum above the one before it: ``n`` aggregates over one
+    column, which move a single value per task however often ids repeat.
     """
-    ids = df.select(key).where(F.col(key).isNotNull())
-    k = 4 * n
-    while k <= PREVIEW_SAMPLE_LIMIT:
-        head = [r[0] for r in ids.orderBy(key).limit(k).collect()]
-        distinct = sorted(set(head))
-        if len(distinct) >= n or len(head) < k:
-            return distinct[:n]
-        k *= 4
-    return [r[0] for r in ids.distinct().orderBy(key).limit(n).collect()]
+    found = []
+    for _ in range(n):
+        rest = df.where(F.col(key) > found[-1]) if found else df
+        smallest = rest.agg(F.min(key)).first()[0]
+        if smallest is None:
+            break
+        found.append(smallest)
+    return found
 
 
 def preview_source_table(src: Sources, n: int = 5) -> DataFrame:
     """The film payments with the ``n`` smallest distinct ids, copies shown once.
 
-    The ids come from a top-k over the id column; the rows are then read
-    with an ``IN`` filter on those ids, which reaches the Parquet scan.
+    The rows are read with an ``IN`` filter on those ids, which reaches the
+    Parquet scan.
     """
     chosen = smallest_distinct_ids(src.film_payment, "payment_id", n)
     rows = src.film_payment.where(F.col("payment_id").isin(chosen))
@@ -219,13 +233,14 @@ def source_duplicate_rows(src: Sources, tables=DUPLICATE_CHECK_TABLES) -> DataFr
     """Re-sent rows per table: totals, distinct and repeated keys, conflicting copies.
 
     Rows are grouped by all columns (nulls equal), then by key, so a key
-    with differing rows shows as more than one variant.
+    with differing rows shows as more than one variant.  Both groupings use
+    one shuffle on the key.
     """
     parts = []
     for name in tables:
         df = src.table(name)
         key = df.columns[0]
-        variants = df.groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
+        variants = df.repartition(key).groupBy(*df.columns).agg(F.count(F.lit(1)).alias("n"))
         per_key = variants.groupBy(key).agg(F.sum("n").alias("rows"),
                                             F.count(F.lit(1)).alias("variants"))
         parts.append(per_key.agg(
@@ -259,31 +274,15 @@ SOURCE_REFERENCES = [
 
 
 def source_orphan_references(src: Sources) -> DataFrame:
-    """Per relation: children (distinct child ids), null references, dangling references.
-
-    Children are counted per reference value before the anti-join, so a hot
-    reference (one customer with a large share of payments) is one row.
-    """
-    parts = []
-    for child, col, parent in SOURCE_REFERENCES:
-        cdf = src.table(child)
-        child_key = cdf.columns[0]
-        pdf = src.table(parent)
-        refs = (cdf.select(child_key, F.col(col).alias("ref")).dropDuplicates([child_key])
-                .groupBy("ref").agg(F.count(F.lit(1)).alias("n")))
-        keys = pdf.select(F.col(pdf.columns[0]).alias("ref")).distinct()
-        dangling = refs.where(F.col("ref").isNotNull()).join(keys, "ref", "left_anti")
-        totals = refs.agg(
-            F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("children"),
-            F.coalesce(F.sum(F.when(F.col("ref").isNull(), F.col("n"))), F.lit(0))
-            .cast("long").alias("null_refs"))
-        lost = dangling.agg(F.coalesce(F.sum("n"), F.lit(0)).cast("long").alias("orphan_refs"))
-        parts.append(combine_single_rows(totals, lost).select(
-            F.lit(f"{child}.{col}").alias("relation"), "children", "null_refs", "orphan_refs"))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    """Per relation: children (distinct child ids), null references, dangling references."""
+    children = {}
+    for child in dict.fromkeys(child for child, _, _ in SOURCE_REFERENCES):
+        rows = src.table(child)
+        columns = [column for name, column, _ in SOURCE_REFERENCES if name == child]
+        children[child] = rows.select(rows.columns[0], *columns).dropDuplicates([rows.columns[0]])
+    parents = {parent: src.table(parent).select(src.table(parent).columns[0])
+               for _, _, parent in SOURCE_REFERENCES}
+    return count_references(SOURCE_REFERENCES, children, parents)
 
 
 def film_unplaceable(src: Sources) -> DataFrame:

@@ -26,15 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import present, ratio_half_even, to_day
-from salesmart.operators import collapse_copies, run_concurrently, skew_split_join
+from salesmart.operators import collapse_copies, lookup_join, run_concurrently, skew_split_join
 from salesmart.plans import geography
 from salesmart.sources import Sources
 
-DAILY_COLUMNS = ["trans_date", "store_country", "total_revenue", "average_revenue",
-                 "total_units", "average_units", "num_customers", "min_units", "max_units",
-                 "channel"]
-CUSTOMER_COLUMNS = ["customer_country", "num_customers", "channel"]
-
 REVENUE = T.DecimalType(20, 2)
 MEAN = T.DecimalType(18, 2)
 
@@ -53,17 +48,17 @@ def film_payment_facts(src: Sources) -> DataFrame:
     fact -- ``no_date``, ``no_staff``, ``no_store``, ``no_address`` or
     ``no_country`` -- and null for a placeable payment, whose
     ``store_country`` is then set.  Copies collapse in one shuffle keyed on
-    the payment id; the staff lookup is broadcast, so no payment row is
-    shuffled for it.  Daily staging and the quarantine both read this frame,
+    the payment id; the staff lookup is broadcast while it is small, so no
+    payment row is shuffled for it.  Daily staging and the quarantine both read this frame,
     so a job that stores it passes over the raw payments once.
     """
     def build(s: Sources) -> DataFrame:
         pay = film_payments(s).select("payment_id", "customer_id", "staff_id", "rental_id",
                                       "amount", "payment_date", "last_update")
         staff = geography.staff_placement(s).select(
-            F.col("staff_id").alias("p_staff_id"), F.col("reason").alias("staff_reason"),
-            "store_country", F.lit(True).alias("staff_found"))
-        joined = pay.join(staff, F.col("staff_id") == F.col("p_staff_id"), "left")
+            "staff_id", F.col("reason").alias("staff_reason"), "store_country",
+            F.lit(True).alias("staff_found"))
+        joined = lookup_join(pay, staff, "staff_id", s.film_payment.select("staff_id"))
         reason = (F.when(F.col("payment_date").isNull(), F.lit("no_date"))
                   .when(F.col("staff_id").isNull() | F.col("staff_found").isNull(),
                         F.lit("no_staff"))
@@ -204,12 +199,15 @@ def music_sales(src: Sources) -> DataFrame:
 
 
 def ingest_music_invoices(src: Sources) -> DataFrame:
-    """Staged music invoices: one clean row per invoice, lines or not."""
-    homes = src.music_customers.select(F.col("customer_id").alias("h_customer_id"),
-                                       F.col("country").alias("home_country"))
-    return (music_invoices(src)
-            .join(invoice_units(src), "invoice_id", "left")
-            .join(homes, F.col("customer_id") == F.col("h_customer_id"), "left")
+    """Staged music invoices: one clean row per invoice, lines or not.
+
+    Customers with a large share of the invoices are split off in the join
+    that adds the home country.
+    """
+    homes = src.music_customers.select("customer_id", F.col("country").alias("home_country"))
+    invoices = music_invoices(src).join(invoice_units(src), "invoice_id", "left")
+    return (skew_split_join(invoices, homes, "customer_id", "left",
+                            key_source=src.music_invoices.select("customer_id"))
             .select("invoice_id", "customer_id", to_day("invoice_date").alias("sale_day"),
                     "total", "billing_country",
                     F.coalesce("n_lines", F.lit(0)).cast("long").alias("n_lines"),

@@ -108,7 +108,7 @@ def test_refresh_removes_its_work_tables(spark, scratch_dir):
 
 
 def test_render_writes_every_section_and_the_summary(spark, scratch_dir):
-    from salesmart.plans import render
+    from salesmart.plans import render, report_tables
 
     m = mart_plans.mart_from_sources(fixture_sources(spark))
     target = os.path.join(scratch_dir, "report")
@@ -119,7 +119,10 @@ def test_render_writes_every_section_and_the_summary(spark, scratch_dir):
     assert listing["headline_metrics"] == 1
     text = "\n".join(r.value for r in spark.read.text(os.path.join(target, "report.md")).collect())
     assert "best year was 2011" in text
-    assert "| 1 | Canada | $1 | $0 | $9 |" in text
+    assert "| Canada | $1 | $0 | $9 |" in text
+    titles = [line for line in text.splitlines() if line.startswith("## ")]
+    assert titles == [f"## {title}" for title in (*report_tables.TITLES.values(), "Units sold in USA",
+                                                  "Units sold in Germany", "Units sold in Canada")]
 
 
 def test_two_writers_of_one_version_never_mix(spark, scratch_dir):
