@@ -1,110 +1,42 @@
 """Structured Streaming version of the music daily staging plan.
 
 Invoice headers and invoice lines arrive as two streams in any relative
-order; either may be re-sent in a later batch.  One stateful operator keyed
-by invoice id (``applyInPandasWithState``) holds, per invoice, the header
-once it has arrived and the ids and quantities of the lines seen so far, so
-copies are ignored and a line may precede its invoice.  Whenever an invoice
-that has a header and at least one line changes, its current row (day,
-billing country, customer, total, units) is emitted.
-
-Each micro-batch then upserts those rows into an invoice table partitioned
-by day and recomputes the daily rows of just the affected days, which
-replace their old rows in a small versioned daily table.  Min and max units
-are not additive, hence the recomputation per affected day instead of
-increments.
+order, and either may be re-sent in a later batch.  Each micro-batch
+
+1. stores what arrived in a folder of its own, named by the batch;
+2. finds the days of the invoices that it adds or changes;
+3. recomputes those days from everything that has arrived, copies collapsed,
+   and publishes the daily table with their rows replaced.
+
+A batch replayed after a stop rewrites its own folder and sees the same
+arrivals, so it publishes the same rows again.  Min and max units are not
+additive, hence the recomputation of whole days.  Reads are limited to the
+range of touched days and invoice ids, which lets Parquet skip older files.
 """
 
 from __future__ import annotations
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from salesmart.functions import present, ratio_half_even
-from salesmart.operators import checkpointed
+from salesmart.operators import checkpointed, work_tables
 from salesmart.plans.staging import MEAN, REVENUE
-from salesmart.sources.store import MartStore, path_exists
-
-EVENT_SCHEMA = T.StructType([
-    T.StructField("kind", T.StringType()),
-    T.StructField("invoice_id", T.LongType()),
-    T.StructField("invoice_line_id", T.LongType()),
-    T.StructField("customer_id", T.LongType()),
-    T.StructField("sale_day", T.DateType()),
-    T.StructField("billing_country", T.StringType()),
-    T.StructField("total", T.DecimalType(10, 2)),
-    T.StructField("quantity", T.LongType()),
-])
+from salesmart.sources.store import MartStore
 
-INVOICE_ROW_SCHEMA = ("invoice_id long, sale_day date, billing_country string, "
-                      "customer_id long, total decimal(10,2), units long")
-INVOICE_STATE_SCHEMA = ("has_header boolean, customer_id long, sale_day date, "
-                        "billing_country string, total string, line_ids array<long>, units long")
+# What both streams deliver, in one shape; ``kind`` is 'invoice' or 'line'.
+EVENT_SCHEMA = ("invoice_id long, invoice_line_id long, customer_id long, sale_day date, "
+                "billing_country string, total decimal(10,2), quantity long, kind string")
 
 
 def music_events(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Both streams in one shape, tagged ``invoice`` or ``line``."""
-    heads = invoices.select(
-        F.lit("invoice").alias("kind"), "invoice_id", F.lit(None).cast("long").alias("invoice_line_id"),
-        "customer_id", F.to_date("invoice_date").alias("sale_day"), "billing_country", "total",
-        F.lit(None).cast("long").alias("quantity"))
-    items = lines.select(
-        F.lit("line").alias("kind"), "invoice_id", "invoice_line_id",
-        F.lit(None).cast("long").alias("customer_id"), F.lit(None).cast("date").alias("sale_day"),
-        F.lit(None).cast("string").alias("billing_country"),
-        F.lit(None).cast("decimal(10,2)").alias("total"), "quantity")
-    return heads.unionByName(items)
-
-
-def _invoice_state_function():
-    """The per-invoice state update, built here so it ships to Python workers by value."""
-
-    def update(key, batches, state):
-        from decimal import Decimal
-
-        import pandas as pd
-
-        if state.exists:
-            has_header, customer_id, sale_day, country, total, line_ids, units = state.get
-            line_ids = list(line_ids or [])
-        else:
-            has_header, customer_id, sale_day, country, total, line_ids, units = (
-                False, None, None, None, None, [], 0)
-        seen = set(line_ids)
-        changed = False
-        for pdf in batches:
-            for row in pdf.itertuples(index=False):
-                if row.kind == "invoice":
-                    if not has_header:
-                        has_header, changed = True, True
-                        customer_id = None if pd.isna(row.customer_id) else int(row.customer_id)
-                        sale_day = row.sale_day
-                        country = None if pd.isna(row.billing_country) else row.billing_country
-                        total = None if row.total is None else str(row.total)
-                elif int(row.invoice_line_id) not in seen:
-                    seen.add(int(row.invoice_line_id))
-                    line_ids.append(int(row.invoice_line_id))
-                    units += 0 if pd.isna(row.quantity) else int(row.quantity)
-                    changed = True
-        state.update((has_header, customer_id, sale_day, country, total, line_ids, units))
-        if changed and has_header and line_ids:
-            yield pd.DataFrame({
-                "invoice_id": [int(key[0])], "sale_day": [sale_day],
-                "billing_country": [country], "customer_id": [customer_id],
-                "total": [None if total is None else Decimal(total)], "units": [units]})
-
-    return update
-
-
-def invoice_updates(invoices: DataFrame, lines: DataFrame) -> DataFrame:
-    """Current rows of invoices that changed in a micro-batch (header plus at least one line)."""
-    return (music_events(invoices, lines).groupBy("invoice_id")
-            .applyInPandasWithState(_invoice_state_function(), INVOICE_ROW_SCHEMA, INVOICE_STATE_SCHEMA,
-                                    "update", GroupStateTimeout.NoTimeout))
+    """Both streams in one shape; the columns that a kind lacks are null."""
+    heads = invoices.select("invoice_id", F.lit(None).cast("long").alias("invoice_line_id"), "customer_id",
+                            F.to_date("invoice_date").alias("sale_day"), "billing_country", "total",
+                            F.lit(None).cast("long").alias("quantity"), F.lit("invoice").alias("kind"))
+    items = lines.select("invoice_id", "invoice_line_id", "quantity", F.lit("line").alias("kind"))
+    return heads.unionByName(items, allowMissingColumns=True)
 
 
 def music_daily_rows(invoice_rows: DataFrame) -> DataFrame:
@@ -126,47 +58,50 @@ def music_daily_rows(invoice_rows: DataFrame) -> DataFrame:
         F.col("max_units").cast("long"), F.lit("music").alias("channel"))
 
 
+def _within(df: DataFrame, column: str, values: DataFrame) -> DataFrame:
+    """Rows of ``df`` whose ``column`` lies between the smallest and largest of ``values``."""
+    low, high = values.agg(F.min(column), F.max(column)).first()
+    return df.where(F.col(column).between(low, high))
+
+
 class MusicDailySink:
-    """Upserts changed invoices by day and recomputes the affected days' daily rows."""
+    """Stores each batch's arrivals and recomputes the daily rows of the days they touch."""
 
     def __init__(self, spark: SparkSession, target: str):
         self.spark = spark
-        self.invoices_path = f"{target.rstrip('/')}/invoices"
+        self.events_path = f"{target.rstrip('/')}/events"
         self.store = MartStore(spark, f"{target.rstrip('/')}/daily")
 
-    def _stored_invoices(self) -> DataFrame | None:
-        if not path_exists(self.spark, self.invoices_path):
-            return None
-        try:
-            return self.spark.read.parquet(self.invoices_path)
-        except AnalysisException:
-            return None
-
-    def _previous_daily(self, batch_id: int) -> DataFrame | None:
-        prev = self.store.latest_version(before=batch_id + 1)
-        return None if prev is None else self.store.read("daily", prev)
-
-    def __call__(self, changed: DataFrame, batch_id: int) -> None:
-        changed = checkpointed(changed)
-        days = checkpointed(changed.select("sale_day").distinct())
-        stored = self._stored_invoices()
-        if stored is not None:
-            kept = (stored.join(F.broadcast(days), "sale_day", "left_semi")
-                    .join(changed.select("invoice_id"), "invoice_id", "left_anti"))
-            current = kept.unionByName(changed.select(*stored.columns))
-        else:
-            current = changed
-        # Cut lineage from the files about to be replaced before overwriting them.
-        current = checkpointed(current)
-        (current.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy("sale_day").parquet(self.invoices_path))
-        fresh = music_daily_rows(current)
-        prev = self._previous_daily(batch_id)
-        if prev is not None:
-            untouched = prev.join(F.broadcast(days.withColumnRenamed("sale_day", "trans_date")),
-                                  "trans_date", "left_anti")
-            fresh = untouched.unionByName(fresh)
-        self.store.write_table(batch_id + 1, "daily", fresh)
+    def __call__(self, events: DataFrame, batch_id: int) -> None:
+        (events.write.mode("overwrite").partitionBy("kind")
+         .parquet(f"{self.events_path}/batch={batch_id}"))
+        with work_tables(self.spark):
+            self._publish(batch_id)
+
+    def _publish(self, batch_id: int) -> None:
+        arrived = (self.spark.read.schema(f"{EVENT_SCHEMA}, batch long").parquet(self.events_path)
+                   .where(F.col("batch") <= batch_id))
+        invoices = arrived.where(F.col("kind") == "invoice").select(
+            "invoice_id", "customer_id", "sale_day", "billing_country", "total")
+        lines = arrived.where(F.col("kind") == "line").select("invoice_id", "invoice_line_id", "quantity")
+
+        changed = arrived.where(F.col("batch") == batch_id).select("invoice_id").distinct()
+        # At most one row per calendar day, so it is broadcast below.
+        days = checkpointed(_within(invoices, "invoice_id", changed).join(changed, "invoice_id", "left_semi")
+                            .select("sale_day").distinct(), "touched-days")
+        current = checkpointed(_within(invoices, "sale_day", days)
+                               .join(F.broadcast(days), "sale_day", "left_semi")
+                               .dropDuplicates(["invoice_id"]), "touched-invoices")
+        units = (_within(lines, "invoice_id", current).repartition("invoice_id")
+                 .dropDuplicates(["invoice_id", "invoice_line_id"])
+                 .groupBy("invoice_id").agg(F.sum(F.coalesce("quantity", F.lit(0))).alias("units")))
+        daily = music_daily_rows(current.join(units, "invoice_id"))
+        previous = self.store.latest_version(before=batch_id + 1)
+        if previous is not None:
+            untouched = self.store.read("daily", previous).join(
+                F.broadcast(days.withColumnRenamed("sale_day", "trans_date")), "trans_date", "left_anti")
+            daily = untouched.unionByName(daily)
+        self.store.write_table(batch_id + 1, "daily", daily)
         self.store.commit(batch_id + 1)
 
 
@@ -174,7 +109,7 @@ def start_daily_sales_music(invoices: DataFrame, lines: DataFrame, target: str,
                             trigger: dict | None = None) -> StreamingQuery:
     """Keep music daily sales current under ``target`` while both streams arrive."""
     sink = MusicDailySink(invoices.sparkSession, target)
-    writer = (invoice_updates(invoices, lines).writeStream.outputMode("update")
+    writer = (music_events(invoices, lines).writeStream
               .foreachBatch(sink).option("checkpointLocation", checkpoint))
     return writer.trigger(**(trigger or {"availableNow": True})).start()
 
