@@ -19,7 +19,6 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -32,6 +31,7 @@ from salesmart.sources import Sources
 from salesmart.sources.store import path_exists
 
 MONEY = T.DecimalType(22, 2)
+MARK_SCHEMA = "version int, processed_until string"
 NATURAL_FACT_COLUMNS = ["date_val", "store_country", "channel", "total_revenue",
                         "average_revenue", "total_units", "average_units", "num_customers",
                         "min_units", "max_units"]
@@ -76,10 +76,7 @@ def latest_version(spark: SparkSession, state_dir: str) -> tuple[int, str] | Non
     """The newest stored version and the load time it has processed up to, if any."""
     if not path_exists(spark, f"{state_dir}/marks"):
         return None
-    try:
-        marks = spark.read.parquet(f"{state_dir}/marks")
-    except AnalysisException:
-        return None
+    marks = spark.read.schema(MARK_SCHEMA).parquet(f"{state_dir}/marks")
     row = marks.agg(F.max(F.struct("version", "processed_until")).alias("m")).first()["m"]
     return None if row is None else (row["version"], row["processed_until"])
 
@@ -100,7 +97,7 @@ def _store_version(spark: SparkSession, state_dir: str, version: int, fact: Data
     run_concurrently([lambda n=n, df=df: df.write.mode("overwrite").parquet(f"{base}/{n}")
                       for n, df in tables.items()])
     text = mark.isoformat(sep=" ") if hasattr(mark, "isoformat") else str(mark)
-    record = spark.createDataFrame([(version, text)], "version int, processed_until string")
+    record = spark.createDataFrame([(version, text)], MARK_SCHEMA)
     record.write.mode("append").parquet(f"{state_dir}/marks")
 
 
@@ -132,9 +129,14 @@ def merge_late_payments(src: Sources, state_dir: str, cutoff=None) -> DataFrame:
     touched = checkpointed(touched)
     seen = _loaded_from(src, mark).film_payment.agg(F.max("last_update")).first()[0]
     days = touched.select("trans_date").distinct()
-    # Every load of the touched days, placed by staff store; the day set is
-    # bounded by the calendar, so it is broadcast.
-    affected_src = src.replace(film_payment=src.film_payment.join(
+    first, last = days.agg(F.min("trans_date"), F.max("trans_date")).first()
+    # Every load of the touched days, placed by staff store.  The date range
+    # reaches the Parquet scan; the day set is bounded by the calendar, so it
+    # is broadcast.
+    in_range = src.film_payment.where(
+        (F.col("payment_date") >= F.lit(first).cast("timestamp_ntz"))
+        & (F.col("payment_date") < F.date_add(F.lit(last).cast("date"), 1).cast("timestamp_ntz")))
+    affected_src = src.replace(film_payment=in_range.join(
         F.broadcast(days), F.to_date("payment_date") == F.col("trans_date"), "left_semi"))
     recomputed = (staging.daily_sales_film(affected_src)
                   .join(touched, ["trans_date", "store_country"], "left_semi"))

@@ -329,10 +329,16 @@ def late_arriving_payments(spark: SparkSession, root: str) -> DataFrame:
 
 
 def merge_late_sales_into_mart(spark: SparkSession, root: str) -> DataFrame:
+    """Merge payments loaded since the stored mark; the first run stores the mart of the cutoff.
+
+    A run that stopped leaves its mark where it was, so the next one merges
+    the same loads again, each payment once.
+    """
     src = _sources(spark, root)
-    state = _work_dir(spark, "incremental", root, fresh=True)
-    incremental.build_base(src, LATE_CUTOFF, state)
-    return incremental.merge_late_payments(src, state, LATE_CUTOFF)
+    state = _work_dir(spark, "incremental", root, fresh=False)
+    if incremental.latest_version(spark, state) is None:
+        incremental.build_base(src, LATE_CUTOFF, state)
+    return incremental.merge_late_payments(src, state)
 
 
 # ---------------------------------------------------------------- analytics
