@@ -40,7 +40,8 @@ def main(argv: list[str] | None = None) -> None:
                                       args.output or f"{args.target}/report").show(truncate=False)
     else:
         published = refresh.read_published_mart(spark, args.target)
-        reconcile.run_reconciliation_suite(src, published,
+        reconcile.run_reconciliation_suite(src, mart_plans.denormalize_sales(published),
+                                           mart_plans.denormalize_customers(published),
                                            args.output or f"{args.target}/checks").show()
 
 

@@ -5,7 +5,7 @@ as two branches of one plan, and returns the comparison as rows
 (``source_value``, ``mart_value``, differences, ``verdict``).  A failing
 verdict is a result, not an error.  Both sides are scans with map-side
 aggregation; the comparison itself joins one-row (or one-row-per-day)
-results.
+results.  The mart's side is its report view of sales or of customers.
 
 The film checks of the best (year, country) and of first-quarter units
 place a payment by the rented item's store (payment -> rental -> inventory
@@ -25,7 +25,6 @@ from salesmart.functions import (equal_ignore_case, local_time, present, safe_ra
                                  verdict)
 from salesmart.operators import combine_single_rows, run_concurrently
 from salesmart.plans import geography, reports, staging
-from salesmart.plans.mart import Mart, denormalize_customers, denormalize_sales
 from salesmart.sources import Sources
 
 MONEY = T.DecimalType(22, 2)
@@ -35,7 +34,7 @@ def _money_sum(col: str, alias: str) -> F.Column:
     return F.coalesce(F.sum(col), F.lit(0)).cast(MONEY).alias(alias)
 
 
-def reconcile_customer_count(src: Sources, mart: Mart, country: str = "USA",
+def reconcile_customer_count(src: Sources, customers: DataFrame, country: str = "USA",
                              rel_tol: float = 0.10) -> DataFrame:
     """All registered customers of ``country`` in both sources against the mart's count.
 
@@ -46,7 +45,7 @@ def reconcile_customer_count(src: Sources, mart: Mart, country: str = "USA",
             .agg(F.count(F.lit(1)).alias("film")))
     music = (src.music_customers.where(F.col("country") == F.lit(country))
              .agg(F.count(F.lit(1)).alias("music")))
-    mart_side = (denormalize_customers(mart).where(F.col("customer_country") == F.lit(country))
+    mart_side = (customers.where(F.col("customer_country") == F.lit(country))
                  .agg(F.coalesce(F.sum("num_customers"), F.lit(0)).alias("mart_value")))
     both = combine_single_rows(film, music, mart_side)
     source = (F.col("film") + F.col("music")).cast("long")
@@ -67,13 +66,6 @@ def _source_revenue_by_channel(src: Sources) -> DataFrame:
     return film.unionByName(music)
 
 
-def _mart_revenue_by_channel(mart: Mart) -> DataFrame:
-    per = (mart.fact_sales.groupBy("channel_id")
-           .agg(F.sum("total_revenue").alias("revenue")))
-    return (mart.dim_channel.join(per, "channel_id", "left")
-            .select("channel", F.coalesce("revenue", F.lit(0)).cast(MONEY).alias("mart_value")))
-
-
 def _money_compare(abs_tol: float) -> list:
     diff = F.abs(F.col("source_value") - F.col("mart_value")).cast(MONEY)
     rel = safe_ratio(diff, F.abs(F.col("source_value")))
@@ -82,17 +74,18 @@ def _money_compare(abs_tol: float) -> list:
             verdict(diff <= F.lit(abs_tol)).alias("verdict")]
 
 
-def reconcile_total_revenue(src: Sources, mart: Mart, abs_tol: float = 0.01) -> DataFrame:
+def reconcile_total_revenue(src: Sources, sales: DataFrame, abs_tol: float = 0.01) -> DataFrame:
     """Source revenue of both channels against total mart revenue, within ``abs_tol``."""
     source = _source_revenue_by_channel(src).agg(_money_sum("source_value", "source_value"))
-    mart_side = mart.fact_sales.agg(_money_sum("total_revenue", "mart_value"))
+    mart_side = sales.agg(_money_sum("total_revenue", "mart_value"))
     both = combine_single_rows(source, mart_side)
     return both.select(F.lit("total_revenue").alias("check_name"), *_money_compare(abs_tol))
 
 
-def reconcile_channel_revenue(src: Sources, mart: Mart, abs_tol: float = 0.01) -> DataFrame:
+def reconcile_channel_revenue(src: Sources, sales: DataFrame, abs_tol: float = 0.01) -> DataFrame:
     """Source against mart revenue per channel, within ``abs_tol``."""
-    both = _source_revenue_by_channel(src).join(_mart_revenue_by_channel(mart), "channel", "full")
+    mart_side = sales.groupBy("channel").agg(F.sum("total_revenue").alias("mart_value"))
+    both = _source_revenue_by_channel(src).join(mart_side, "channel", "full")
     both = both.select("channel", F.coalesce("source_value", F.lit(0)).alias("source_value"),
                        F.coalesce("mart_value", F.lit(0)).alias("mart_value"))
     return both.select(F.lit("channel_revenue").alias("check_name"), "channel",
@@ -106,7 +99,7 @@ def _item_placed_payments(src: Sources) -> DataFrame:
             .where(F.col("item_country").isNotNull()))
 
 
-def reconcile_top_year_country(src: Sources, mart: Mart, rel_tol: float = 0.05) -> DataFrame:
+def reconcile_top_year_country(src: Sources, sales: DataFrame, rel_tol: float = 0.05) -> DataFrame:
     """Best (year, country) by revenue on each side; keys must match, revenue within 5%."""
     film = _item_placed_payments(src).select(F.year("sale_day").alias("year"),
                                              F.col("item_country").alias("country"),
@@ -120,7 +113,7 @@ def reconcile_top_year_country(src: Sources, mart: Mart, rel_tol: float = 0.05)
         F.col("best.year").cast("int").alias("source_year"),
         F.col("best.country").alias("source_country"),
         F.col("best.value").cast(MONEY).alias("source_value"))
-    mart_best = reports.best_year_country(denormalize_sales(mart)).select(
+    mart_best = reports.best_year_country(sales).select(
         F.col("year").alias("mart_year"), F.col("country").alias("mart_country"),
         F.col("revenue").alias("mart_value"))
     both = combine_single_rows(best, mart_best)
@@ -132,21 +125,20 @@ def reconcile_top_year_country(src: Sources, mart: Mart, rel_tol: float = 0.05)
                        "mart_value", rel.alias("rel_diff"), verdict(passed).alias("verdict"))
 
 
-def reconcile_top_units(src: Sources, mart: Mart, quarter: int = 1, abs_tol: int = 1) -> DataFrame:
+def reconcile_top_units(src: Sources, sales: DataFrame, quarter: int = 1, abs_tol: int = 1) -> DataFrame:
     """Top country by units in one quarter of the latest mart year, sources against mart.
 
-    The latest year is one scalar read from the (small) date dimension, so
-    the source scans can filter on a plain date range that reaches Parquet.
+    The latest year is one scalar read from the mart's daily rows, so the
+    source scans can filter on a plain date range that reaches Parquet.
     """
-    year = mart.dim_date.agg(F.max("year")).first()[0]
+    year = sales.agg(F.max("year")).first()[0]
     if year is None:
         start = end = None
     else:
         start = dt.datetime(year, 3 * quarter - 2, 1)
         end = dt.datetime(year + 1, 1, 1) if quarter == 4 else dt.datetime(year, 3 * quarter + 1, 1)
-    sales = denormalize_sales(mart).where((F.col("year") == F.lit(year))
-                                          & (F.col("quarter") == F.lit(quarter)))
-    mart_units = sales.groupBy(F.col("store_country").alias("country")).agg(
+    in_quarter = sales.where((F.col("year") == F.lit(year)) & (F.col("quarter") == F.lit(quarter)))
+    mart_units = in_quarter.groupBy(F.col("store_country").alias("country")).agg(
         F.sum("total_units").alias("units"))
     def period(c: str):
         if start is None:
@@ -177,7 +169,7 @@ def reconcile_top_units(src: Sources, mart: Mart, quarter: int = 1, abs_tol: int
                        verdict(passed).alias("verdict"))
 
 
-def reconcile_daily_revenue(src: Sources, mart: Mart, channel: str = "film",
+def reconcile_daily_revenue(src: Sources, sales: DataFrame, channel: str = "film",
                             abs_tol: float = 0.01) -> DataFrame:
     """Days whose source and mart revenue for ``channel`` differ by more than ``abs_tol``.
 
@@ -193,7 +185,7 @@ def reconcile_daily_revenue(src: Sources, mart: Mart, channel: str = "film",
         source = (staging.music_invoices(src)
                   .groupBy(to_day("invoice_date").alias("sale_day"))
                   .agg(F.sum("total").alias("source_value")))
-    mart_side = (denormalize_sales(mart).where(F.col("channel") == F.lit(channel))
+    mart_side = (sales.where(F.col("channel") == F.lit(channel))
                  .groupBy(F.col("date_val").alias("sale_day"))
                  .agg(F.sum("total_revenue").alias("mart_value")))
     both = source.join(mart_side, "sale_day", "full")
@@ -205,14 +197,14 @@ def reconcile_daily_revenue(src: Sources, mart: Mart, channel: str = "film",
             .where(F.col("abs_diff") > F.lit(abs_tol)))
 
 
-def reconciliation_suite(src: Sources, mart: Mart) -> dict[str, DataFrame]:
+def reconciliation_suite(src: Sources, sales: DataFrame, customers: DataFrame) -> dict[str, DataFrame]:
     """The five checks with their default parameters, by check name."""
     return {
-        "customer_count": reconcile_customer_count(src, mart),
-        "total_revenue": reconcile_total_revenue(src, mart),
-        "channel_revenue": reconcile_channel_revenue(src, mart),
-        "top_year_country": reconcile_top_year_country(src, mart),
-        "top_units": reconcile_top_units(src, mart),
+        "customer_count": reconcile_customer_count(src, customers),
+        "total_revenue": reconcile_total_revenue(src, sales),
+        "channel_revenue": reconcile_channel_revenue(src, sales),
+        "top_year_country": reconcile_top_year_country(src, sales),
+        "top_units": reconcile_top_units(src, sales),
     }
 
 
@@ -228,13 +220,13 @@ def suite_verdicts(results: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def run_reconciliation_suite(src: Sources, mart: Mart, target: str) -> DataFrame:
+def run_reconciliation_suite(src: Sources, sales: DataFrame, customers: DataFrame, target: str) -> DataFrame:
     """Run the suite, write every check's full result rows under ``target``, return verdicts.
 
     Each check is written as its own table (``<target>/<check_name>``) and
     the verdicts are read back from what was written.
     """
-    results = reconciliation_suite(src, mart)
+    results = reconciliation_suite(src, sales, customers)
     paths = {name: f"{target.rstrip('/')}/{name}" for name in results}
     run_concurrently([lambda n=n, df=df: df.write.mode("overwrite").parquet(paths[n])
                       for n, df in results.items()])

@@ -269,38 +269,39 @@ def unified_customer_register(spark: SparkSession, root: str) -> DataFrame:
 
 def reconcile_customer_count(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
-    return reconcile.reconcile_customer_count(src, mart_plans.mart_from_sources(src))
+    return reconcile.reconcile_customer_count(src, mart_plans.report_customers(src))
 
 
 def reconcile_total_revenue(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
-    return reconcile.reconcile_total_revenue(src, mart_plans.mart_from_sources(src))
+    return reconcile.reconcile_total_revenue(src, mart_plans.report_sales(src))
 
 
 def reconcile_channel_revenue(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
-    return reconcile.reconcile_channel_revenue(src, mart_plans.mart_from_sources(src))
+    return reconcile.reconcile_channel_revenue(src, mart_plans.report_sales(src))
 
 
 def reconcile_top_year_country(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
-    return reconcile.reconcile_top_year_country(src, mart_plans.mart_from_sources(src))
+    return reconcile.reconcile_top_year_country(src, mart_plans.report_sales(src))
 
 
 def reconcile_top_units(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
-    return reconcile.reconcile_top_units(src, mart_plans.mart_from_sources(src))
+    return reconcile.reconcile_top_units(src, mart_plans.report_sales(src))
 
 
 def reconcile_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
-    return reconcile.reconcile_daily_revenue(src, mart_plans.mart_from_sources(src))
+    return reconcile.reconcile_daily_revenue(src, mart_plans.report_sales(src))
 
 
 def reconciliation_suite(spark: SparkSession, root: str) -> DataFrame:
     src = _sources(spark, root)
     target = _work_dir(spark, "reconciliation", root, fresh=True)
-    return reconcile.run_reconciliation_suite(src, mart_plans.mart_from_sources(src), target)
+    return reconcile.run_reconciliation_suite(
+        src, mart_plans.report_sales(src), mart_plans.report_customers(src), target)
 
 
 def attribution_path_comparison(spark: SparkSession, root: str) -> DataFrame:

@@ -10,6 +10,7 @@ from fixtures import fixture_sources
 
 from salesmart.plans import mart as mart_plans
 from salesmart.plans import quality, reconcile, reports, staging
+from salesmart.plans.mart import denormalize_customers, denormalize_sales
 
 
 @pytest.fixture(scope="module")
@@ -105,13 +106,14 @@ def test_unplaceable(src):
 
 
 def test_reconciliation_verdicts(src, mart):
-    usa = reconcile.reconcile_customer_count(src, mart, "USA").first()
+    usa = reconcile.reconcile_customer_count(src, denormalize_customers(mart), "USA").first()
     assert (usa.source_value, usa.mart_value, usa.verdict) == (1, 1, "PASS")
-    us = reconcile.reconcile_customer_count(src, mart, "United States").first()
+    us = reconcile.reconcile_customer_count(src, denormalize_customers(mart), "United States").first()
     assert (us.source_value, us.mart_value, us.verdict) == (2, 1, "FAIL")
-    total = reconcile.reconcile_total_revenue(src, mart).first()
+    total = reconcile.reconcile_total_revenue(src, denormalize_sales(mart)).first()
     assert (total.source_value, total.mart_value, total.verdict) == (D("48.31"), D("29.81"), "FAIL")
-    channels = {r.channel: r.verdict for r in reconcile.reconcile_channel_revenue(src, mart).collect()}
+    channels = {r.channel: r.verdict
+                for r in reconcile.reconcile_channel_revenue(src, denormalize_sales(mart)).collect()}
     assert channels == {"film": "FAIL", "music": "FAIL"}
 
 
@@ -123,12 +125,12 @@ def test_reconciliation_passes_on_clean_sources(spark):
     clean_inv = [i for i in music["music_invoices"] if i[0] in (1, 2, 3, 4, 5)]
     clean = fixture_sources(spark, film_payment=clean_pay, music_invoices=clean_inv)
     m = mart_plans.mart_from_sources(clean)
-    assert reconcile.reconcile_total_revenue(clean, m).first().verdict == "PASS"
-    assert {r.verdict for r in reconcile.reconcile_channel_revenue(clean, m).collect()} == {"PASS"}
+    assert reconcile.reconcile_total_revenue(clean, denormalize_sales(m)).first().verdict == "PASS"
+    assert {r.verdict for r in reconcile.reconcile_channel_revenue(clean, denormalize_sales(m)).collect()} == {"PASS"}
 
 
 def test_daily_revenue_lists_one_sided_days(src, mart):
-    rows = {r.sale_day: r for r in reconcile.reconcile_daily_revenue(src, mart, "music").collect()}
+    rows = {r.sale_day: r for r in reconcile.reconcile_daily_revenue(src, denormalize_sales(mart), "music").collect()}
     assert rows[day("2011-07-01")].mart_value is None
     assert rows[day("2011-07-01")].source_value == D("7.00")
 
