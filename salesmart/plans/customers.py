@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import present, quarter_index, to_day
-from salesmart.operators import top_k
+from salesmart.operators import checkpointed, top_k
 from salesmart.plans import geography, staging
 from salesmart.sources import Sources
 
@@ -179,7 +179,8 @@ def customer_value_segments(src: Sources, relative_error: float = 0.001) -> Data
     channel.  A higher score is better: more recent, more frequent, more
     revenue.
     """
-    profile = customer_purchase_profile(src)
+    # Read three times below: for the latest day, the cut points and the scores.
+    profile = checkpointed(customer_purchase_profile(src), "purchase-profiles")
     latest = profile.groupBy("channel").agg(F.max("last_purchase").alias("as_of"))
     measured = (profile.join(F.broadcast(latest), "channel", "inner")
                 .withColumn("recency_days", F.datediff("as_of", "last_purchase")))
