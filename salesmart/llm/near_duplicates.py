@@ -218,7 +218,16 @@ def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 
 def distinct_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                        threshold: float = THRESHOLD, recall: float = RECALL) -> DataFrame:
-    """``docs`` with one document of each class, the one that names it; rows with a null id stay."""
-    found = near_duplicates(docs, id_col, text_col, threshold, recall)
-    dropped = checkpointed(found.where("id != class_id").select(F.col("id").alias("dropped_id")).distinct(), "dropped")
-    return docs.join(dropped, docs[id_col] == dropped["dropped_id"], "left_anti")
+    """``docs`` with one row of each class: the smallest id, a null one only if there is no other.
+
+    Rows are told apart by a number of their own, so of rows that repeat an
+    id only those go whose text has a near copy that stays.  A row whose text
+    is null or empty always stays.
+    """
+    rows = checkpointed(docs.select(F.struct("*").alias("doc"), F.monotonically_increasing_id().alias("row")), "numbered")
+    name = F.col("doc")[id_col]
+    named = rows.select(F.struct(name.isNull().alias("unnamed"), name.alias("name"), "row").alias("id"),
+                        F.col("doc")[text_col].alias("text"))
+    found = near_duplicates(named, "id", "text", threshold, recall)
+    dropped = checkpointed(found.where("id.row != class_id.row").select("id.row"), "dropped")
+    return rows.join(dropped, "row", "left_anti").select("doc.*")
