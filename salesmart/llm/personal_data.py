@@ -56,6 +56,10 @@ _CUES = {
 _OTHER_CUES = re.compile(r"(?:version|license|licence|section|page|chapter|isbn|no|nr|v|\$|€|£)\W*\Z", re.I)
 _CUE_WIDTH = 40
 
+# Bytes of which every span holds at least one.
+_TELLING = np.zeros(256, bool)
+_TELLING[np.frombuffer(b"0123456789@([", np.uint8)] = True
+
 
 def luhn(digits: str) -> bool:
     """Whether a card number's check digit fits."""
@@ -188,10 +192,10 @@ def fit_span_model(rows: np.ndarray, counts: np.ndarray, steps: int = 50) -> Spa
 
 
 def _rows_to_read(column: pa.Array) -> np.ndarray:
-    """Rows whose text holds a digit or an "@"; no span is possible in others."""
+    """Rows whose text holds a digit, an "@" or an opening bracket; no span is possible in others."""
     found = [np.zeros(0, bool)]
     for texts in text_slices(column):
-        found.append(texts.per_row(((texts.data >= 48) & (texts.data <= 57)) | (texts.data == 64)) > 0)
+        found.append(texts.per_row(_TELLING[texts.data]) > 0)
     return np.flatnonzero(np.concatenate(found))
 
 
