@@ -38,6 +38,8 @@ _LOCAL_STEP = 64
 _SPELLED = re.compile(r"[A-Za-z0-9._%+-]{1,64}\x20?[\[(](?:at|AT)[\])]\x20?[A-Za-z0-9-]+"
                       r"(?:\x20?(?:\.|[\[(](?:dot|DOT)[\])])\x20?[A-Za-z0-9-]+)+")
 _NUMBER = re.compile(r"(?<![A-Za-z0-9=\"])\(?[0-9][0-9().\x20-]*[0-9](?![A-Za-z0-9\"])")
+# Digits of such a run that no space or opening bracket divides.
+_GROUP = re.compile(r"\(?[0-9](?:[0-9).-]*[0-9])?")
 
 # Known beginnings and endings of each kind.
 _KNOWN = {
@@ -103,24 +105,59 @@ def certain_spans(text: str) -> list[tuple[int, int, int]]:
     return sorted(found)
 
 
-def doubtful_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
-    """Candidates of each kind that no strict pattern accepts and that touch no certain span."""
+def _split_numbers(text: str, start: int, end: int) -> list[tuple[int, int]]:
+    """Cut a run of digits and signs between its groups into the numbers that it most likely holds.
+
+    A number has the 10 to 19 digits of a phone or card.  A group that has
+    ten by itself takes at most a country code before it.  The cut leaves the
+    fewest digits over and makes the fewest numbers, longer ones first.
+    """
+    groups = [(m.start(), m.end(), len(_digits(m[0]))) for m in _GROUP.finditer(text, start, end)]
+    if sum(count for *_, count in groups) < 10 or len(groups) < 2:
+        return [(start, end)]
+    best: list[tuple[int, int, int, int]] = [(0, 0, 0, 0)]  # from each group on, last one first: left over, numbers, -length, next
+    for first in range(len(groups) - 1, -1, -1):
+        total, choices = 0, []
+        for last in range(first, len(groups)):
+            count = groups[last][2]
+            total += count
+            if last > first and (total > 19 or groups[last - 1][2] >= 10
+                                 or count >= 10 and (last > first + 1 or total - count > 3)):
+                break
+            fits = 10 <= total <= 19
+            if fits or last == first:
+                left, numbers, *_ = best[len(groups) - 1 - last]
+                choices.append((left + (0 if fits else count), numbers + 1, -total, last + 1))
+        best.append(min(choices))
     found, at = [], 0
-    spelled = _SPELLED.finditer(text) if re.search(r"[\[(](?:at|AT)[\])]", text) else ()
-    others = sorted([(m.start(), 0, m.end()) for m in spelled] + [(m.start(), -1, m.end()) for m in _NUMBER.finditer(text)])
-    last = 0
-    for start, kind, end in others:
-        while at < len(certain) and certain[at][2] <= start:
-            at += 1
-        if start < last or any(s < end and e > start for s, _, e in certain[max(0, at - 1):at + 3]):
-            continue
-        if kind < 0:
-            piece, count = text[start:end], len(_digits(text[start:end]))
-            if count < 4:
-                continue
-            kind = 1 if re.fullmatch(r"[0-9]+(?:\.[0-9]+){3,}", piece) else 2 if count >= 14 else 3
-        found.append((start, kind, end))
-        last = end
+    while at < len(groups):
+        after = best[len(groups) - at][3]
+        found.append((groups[at][0], groups[after - 1][1]))
+        at = after
+    return found
+
+
+def doubtful_spans(text: str, certain: list[tuple[int, int, int]]) -> list[tuple[int, int, int]]:
+    """Candidates of each kind that no strict pattern accepts, from the gaps between certain spans."""
+    found, free = [], 0
+    spelled = re.search(r"[\[(](?:at|AT)[\])]", text)
+    for stop, _, after in [*certain, (len(text), 0, len(text))]:
+        if free < stop:
+            others = [(m.start(), 0, m.end()) for m in _SPELLED.finditer(text, free, stop)] if spelled else []
+            for run in _NUMBER.finditer(text, free, stop):
+                others += [(start, -1, end) for start, end in _split_numbers(text, run.start(), run.end())]
+            last = free
+            for start, kind, end in sorted(others):
+                if start < last:
+                    continue
+                if kind < 0:
+                    piece, count = text[start:end], len(_digits(text[start:end]))
+                    if count < 4:
+                        continue
+                    kind = 1 if re.fullmatch(r"[0-9]+(?:\.[0-9]+){3,}", piece) else 2 if count >= 14 else 3
+                found.append((start, kind, end))
+                last = end
+        free = max(free, after)
     return found
 
 
