@@ -26,8 +26,9 @@ import sentencepiece
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-# Words remembered in each Python worker, and the longest of them.
-KNOWN_WORDS, KNOWN_LENGTH = 600_000, 48
+# Words remembered lately in each Python worker, and the longest of them; pairs of tokens remembered.
+# Together they hold a few dozen MB, however many different words a worker meets.
+KNOWN_WORDS, KNOWN_LENGTH, KNOWN_PAIRS = 50_000, 48, 200_000
 # Texts turned into one output batch hold about so many characters.
 BATCH_CHARS = 8 << 20
 # Above any number of pieces: two ids make one key.
@@ -38,7 +39,8 @@ class PieceEncoder(dict):
     """Encoder of one model.
 
     As a dict it maps each word that follows a single space to its ids, and
-    works out missing ones.  Pieces are kept with plain spaces in place of
+    works out missing ones.  When it is full it starts anew, and words of the
+    time before return from ``earlier`` as they are met again.  Pieces are kept with plain spaces in place of
     the model's "▁", which stands for a space in texts, too.
     """
 
@@ -56,6 +58,7 @@ class PieceEncoder(dict):
         self.fits: dict[int, bool] = {}
         self.halves: dict[str, tuple[str, str] | None] = {}
         self.inner: dict[str, tuple[int, ...]] = {}
+        self.earlier: dict[str, tuple[int, ...]] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.id.items():
             if piece.strip(" ") or piece == " ":
@@ -137,6 +140,8 @@ class PieceEncoder(dict):
                 pair = (left + 1) * _PAIR + token
                 fit = fits.get(pair)
                 if fit is None:
+                    if len(fits) >= KNOWN_PAIRS:
+                        fits.clear()
                     fit = fits[pair] = self._fit(left, token)
                 if fit:
                     last[end + 1], solved = token, end
@@ -150,21 +155,28 @@ class PieceEncoder(dict):
                 ids += [self.of_byte[b] for b in reversed(word[at].encode())]
         return tuple(ids[::-1])
 
-    def _known(self, known: dict[str, tuple[int, ...]], word: str, ids: tuple[int, ...]) -> tuple[int, ...]:
-        if len(word) <= KNOWN_LENGTH:
-            if len(known) >= KNOWN_WORDS:
-                known.clear()
-            known[word] = ids
+    def _inner(self, part: str) -> tuple[int, ...]:
+        """Ids of a part of a word that isn't its first."""
+        ids = self.inner.get(part)
+        if ids is None:
+            ids = self._scan(part)
+            if len(part) <= KNOWN_LENGTH:
+                if len(self.inner) >= KNOWN_WORDS:
+                    self.inner.clear()
+                self.inner[part] = ids
         return ids
 
     def __missing__(self, word: str) -> tuple[int, ...]:
-        first, *others = self.parts(word)
-        if not others:
-            return self._known(self, word, self._scan(" " + word))
-        ids = self[first]
-        for part in others:
-            ids += self.inner.get(part) or self._known(self.inner, part, self._scan(part))
-        return self._known(self, word, ids)
+        ids = self.earlier.get(word)
+        if ids is None:
+            first, *others = self.parts(word)
+            ids = sum(map(self._inner, others), self[first]) if others else self._scan(" " + word)
+        if len(word) <= KNOWN_LENGTH:
+            if len(self) >= KNOWN_WORDS:
+                self.earlier = dict(self)
+                self.clear()
+            self[word] = ids
+        return ids
 
     def _after_spaces(self, spaces: int, word: str) -> tuple[int, ...]:
         """Ids of a run of spaces and the word behind it, which may be empty.
