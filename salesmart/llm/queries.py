@@ -10,8 +10,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from salesmart.llm import (mixing, near_duplicates, neighbour_graph, page_templates, perplexity_rules, personal_data,
-                           sentencepiece_codec, text_quality)
+from salesmart.llm import (centroid_clusters, fingerprint_groups, importance_resampling, mixing, near_duplicates,
+                           neighbour_graph, page_templates, perplexity_rules, personal_data, sentencepiece_codec, text_quality)
 
 
 def _table(spark: SparkSession, root: str, name: str) -> DataFrame:
@@ -82,3 +82,24 @@ def nearest_embeddings(spark: SparkSession, root: str) -> DataFrame:
     vectors = _table(spark, root, "embeddings")
     found = neighbour_graph.nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0").select("vec_id"))
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), F.col("distance").alias("score"))
+
+
+def draw_like_benchmark(spark: SparkSession, root: str) -> DataFrame:
+    """Which quarter of the documents is drawn for using words as the benchmark's texts do."""
+    found = importance_resampling.draw_like(_table(spark, root, "documents"), _table(spark, root, "benchmark"))
+    return found.withColumnRenamed("id", "doc_id")
+
+
+def group_fingerprints(spark: SparkSession, root: str) -> DataFrame:
+    """SimHash fingerprint of each document, and the component of near fingerprints that it belongs to."""
+    found = fingerprint_groups.fingerprint_groups(_table(spark, root, "documents"))
+    return found.select(F.col("id").alias("doc_id"), F.lpad(F.lower(F.hex("fingerprint")), 16, "0").alias("fingerprint"),
+                        "component_id")
+
+
+def cluster_embeddings(spark: SparkSession, root: str) -> DataFrame:
+    """The centroid each embedding belongs to after five rounds, and how tight the clusters are."""
+    found = centroid_clusters.cluster_vectors(_table(spark, root, "embeddings"))
+    name = F.sha2(F.array_join(F.col("centroid").cast("array<string>"), ","), 256)
+    return found.select(F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia",
+                        name.alias("centroid_sha256"))
