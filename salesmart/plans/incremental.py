@@ -150,9 +150,9 @@ def merge_late_payments(src: Sources, state_dir: str, cutoff=None) -> DataFrame:
     merged = (base_fact.join(replaced, ["date_val", "store_country", "channel"], "left_anti")
               .unionByName(new_rows))
 
-    new_dates = _append_members(base_dates, touched.select(F.col("trans_date").alias("date_val")),
-                                "date_val", "date_id", _date_attributes)
-    new_countries = _append_members(base_countries,
+    new_dates = append_members(base_dates, touched.select(F.col("trans_date").alias("date_val")),
+                                "date_val", "date_id", date_attributes)
+    new_countries = append_members(base_countries,
                                     touched.select(F.col("store_country").alias("country_name")),
                                     "country_name", "country_id", lambda df: df)
     _store_version(spark, state_dir, latest + 1, merged, new_dates, new_countries,
@@ -160,14 +160,14 @@ def merge_late_payments(src: Sources, state_dir: str, cutoff=None) -> DataFrame:
     return spark.read.parquet(f"{state_dir}/v={latest + 1}/fact_sales")
 
 
-def _date_attributes(df: DataFrame) -> DataFrame:
+def date_attributes(df: DataFrame) -> DataFrame:
     parts = calendar_parts("date_val")
     return df.select("date_id", "date_val",
                      *[parts[n].cast("int").alias(n) for n in ("day", "month", "quarter", "year")],
                      parts["month_name"].alias("month_name"))
 
 
-def _append_members(dim: DataFrame, candidates: DataFrame, natural: str, key: str,
+def append_members(dim: DataFrame, candidates: DataFrame, natural: str, key: str,
                     attributes) -> DataFrame:
     """Existing members keep their keys; new ones get the next keys in natural order."""
     fresh = candidates.distinct().join(dim.select(natural), natural, "left_anti")

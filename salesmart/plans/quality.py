@@ -89,15 +89,19 @@ def _breaks(col: Column, rule: str, limit) -> Column:
     return F.abs(col) >= F.lit(limit)
 
 
+def rule_counts(table: str) -> dict[str, Column]:
+    """Aggregates that count a mart table's violations, named ``column|rule``."""
+    return {f"{c}|{r}": F.count_if(_breaks(F.col(c), r, lim)).alias(f"{c}|{r}")
+            for t, c, r, lim in COLUMN_RULES if t == table}
+
+
 def validate_mart_columns(mart: Mart) -> DataFrame:
     """Violations per table, column and rule; one pass of counts per table."""
     tables = mart.tables()
     parts = []
     for table in dict.fromkeys(t for t, _, _, _ in COLUMN_RULES):
-        rules = [(c, r, lim) for t, c, r, lim in COLUMN_RULES if t == table]
-        counts = tables[table].agg(*[
-            F.count_if(_breaks(F.col(c), r, lim)).alias(f"{c}|{r}") for c, r, lim in rules])
-        long = counts.unpivot([], [f"{c}|{r}" for c, r, _ in rules], "slot", "violations")
+        rules = rule_counts(table)
+        long = tables[table].agg(*rules.values()).unpivot([], list(rules), "slot", "violations")
         parts.append(long.select(
             F.lit(table).alias("table_name"),
             F.split("slot", r"\|").getItem(0).alias("column_name"),

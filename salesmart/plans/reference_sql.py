@@ -11,6 +11,9 @@ arithmetic, because DuckDB divides decimals as doubles.
 
 from __future__ import annotations
 
+from salesmart.plans.customer_periods import PERIODS_SQL
+from salesmart.plans.latest_rental import LATEST_RENTAL_SQL
+
 
 def half_even(units: str, den: str) -> str:
     """SQL for ``round_half_even(units / den)`` on integers (``den`` > 0)."""
@@ -751,6 +754,8 @@ UNION ALL SELECT store_country, 'Average', 'Total', CAST({half_even('total', 'nq
 UNION ALL SELECT store_country, 'Average', 'Average', CAST({half_even('avg_sum', 'nq')} AS BIGINT)
   FROM ctry"""
 
+DISTINCT_CUSTOMERS_BY_PERIOD = "WITH" + ",".join([FILM_PAY, STAFF_COUNTRY, MUSIC_INV]) + PERIODS_SQL
+
 # Query name -> reference SQL, for the queries whose result SQL can state.
 BY_QUERY: dict[str, str] = {
     "ingest_film_payments": INGEST_FILM_PAYMENTS,
@@ -807,4 +812,6 @@ BY_QUERY: dict[str, str] = {
     "validate_mart_columns": VALIDATE_MART_COLUMNS,
     "reconciliation_suite": RECONCILIATION_SUITE,
     "units_matrix": UNITS_MATRIX,
+    "distinct_customers_by_period": DISTINCT_CUSTOMERS_BY_PERIOD,
+    "place_payments_without_rental": LATEST_RENTAL_SQL,
 }

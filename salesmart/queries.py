@@ -16,14 +16,16 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, customers, incremental, quality, reconcile, refresh
+from salesmart.plans import analytics, customer_periods, customers, incremental, latest_rental, level_shifts, loads
 from salesmart.plans import mart as mart_plans
-from salesmart.plans import markets, render, report_tables, reports, staging, statements
+from salesmart.plans import markets, quality, reconcile, refresh, render, report_tables, reports, staging, statements
 from salesmart.session import shared_dir
 from salesmart.sources import Sources
 
 # Load time after which film payments count as late in the incremental queries.
 LATE_CUTOFF = "2025-07-01 00:00:00"
+# Arrival times that part the successive loads.
+LOAD_CUTOFFS = ["2021-01-01 00:00:00", "2023-01-01 00:00:00", "2025-01-01 00:00:00"]
 
 
 def _sources(spark: SparkSession, root: str) -> Sources:
@@ -342,8 +344,28 @@ def merge_late_sales_into_mart(spark: SparkSession, root: str) -> DataFrame:
     return incremental.merge_late_payments(src, state)
 
 
+def load_mart_incrementally(spark: SparkSession, root: str) -> DataFrame:
+    """Both facts after each of four loads that bring the sources in as they arrive."""
+    return loads.load_successively(_sources(spark, root), _work_dir(spark, "loads", root, fresh=True), LOAD_CUTOFFS)
+
+
 # ---------------------------------------------------------------- analytics
 
+def distinct_customers_by_period(spark: SparkSession, root: str) -> DataFrame:
+    """Distinct customers of calendar periods, from a stored summary that answers any span of days."""
+    path = f"{_work_dir(spark, 'customer-returns', root, fresh=True)}/customer_returns"
+    customer_periods.customer_returns(analytics.placed_sales(_sources(spark, root))).write.parquet(path)
+    return customer_periods.distinct_customers_by_period(spark.read.parquet(path))
+
+
+def revenue_level_shifts(spark: SparkSession, root: str) -> DataFrame:
+    return level_shifts.revenue_level_shifts(mart_plans.report_sales(_sources(spark, root)))
+
+
+def place_payments_without_rental(spark: SparkSession, root: str) -> DataFrame:
+    return latest_rental.place_payments_without_rental(_sources(spark, root))
+
+
 def approx_distinct_customers(spark: SparkSession, root: str) -> DataFrame:
     return analytics.approx_distinct_customers(_sources(spark, root))
 

@@ -68,8 +68,11 @@ class MartStore:
     def _own_folder(self, version: int) -> str:
         return f"v={version}-{self._attempt}"
 
-    def write_table(self, version: int, table: str, df: DataFrame) -> None:
-        df.write.mode("overwrite").parquet(f"{self.root}/{self._own_folder(version)}/{table}")
+    def write_table(self, version: int, table: str, df: DataFrame) -> DataFrame:
+        """Write a table of a version that is not committed yet, and return the stored copy."""
+        path = f"{self.root}/{self._own_folder(version)}/{table}"
+        df.write.mode("overwrite").parquet(path)
+        return self.spark.read.schema(df.schema).parquet(path)
 
     def commit(self, version: int) -> None:
         """Make what this instance wrote as ``version`` the one readers see."""
