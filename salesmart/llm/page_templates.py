@@ -9,6 +9,9 @@ by Spark in any order.  A class counts if it spans enough pages and its
 tokens keep their order on a page; nested classes add up to the template.
 What a template fixes is dropped, and the slots between stay, except those
 inside elements that never hold an article.
+
+A host whose pages hold few different texts has no template, so that an
+article under several addresses isn't taken for one.
 """
 
 from __future__ import annotations
@@ -29,9 +32,11 @@ from salesmart.operators import checkpointed
 LEAST_PAGES = 5
 
 _NEVER = frozenset("nav footer aside form head button select dialog menu iframe object".split())
-_SIDE = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"
+_SIDE = re.compile(r"(?:class|id|role)\s*=\s*[\"']?[^\"'>]*(?<![a-z])(?<!has-)(?<!no-)(?<!with-)(?<!without-)(?:ads?|advert\w*|banner|breadcrumbs?|comments?|consent|"
                    r"cookies?|disqus|footer|menu|modal|nav\w*|newsletter|notice|popup|promo\w*|related|replies|respond|"
                    r"share|sharing|sidebar|site-header|social|sponsor\w*|subscribe|toolbar|widget)(?![a-z])", re.I)
+# Elements that hold the article whatever their class says about the page.
+_ALWAYS = frozenset("html body main article".split())
 _VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 
 
@@ -63,20 +68,26 @@ def page_templates(pages: DataFrame, id_col: str = "page_id", host_col: str = "h
             for host, page, html in zip(*(column.to_pylist() for column in batch.columns)):
                 tokens = page_tokens(html)
                 place = {token: at for at, (token, _) in reversed(list(enumerate(tokens)))}
+                seen[host, _hash("whole\n" + "\n".join(text for _, text in tokens if text))] = [0, 0, 0, 1]
                 for token, count in Counter(token for token, _ in tokens).items():
-                    own = seen.setdefault((host, token), [0, 0, 0])
+                    own = seen.setdefault((host, token), [0, 0, 0, 0])
                     own[0] ^= _hash(f"{page} {count}")
                     own[1] += 1
                     own[2] += place[token]
             yield pa.RecordBatch.from_arrays(
                 [pa.array([k[0] for k in seen], pa.string()), pa.array([k[1] for k in seen], pa.int64()),
-                 *(pa.array([v[i] for v in seen.values()], pa.int64()) for i in range(3))],
-                ["host", "token", "vector", "pages", "place"])
-
-    tokens = (source.mapInArrow(occur, "host string, token long, vector long, pages long, place long")
-              .groupBy("host", "token")
-              .agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"), F.sum("place").alias("place"))
-              .where(F.col("pages") >= least_pages))
+                 *(pa.array([v[i] for v in seen.values()], pa.int64()) for i in range(4))],
+                ["host", "token", "vector", "pages", "place", "whole"])
+
+    every = checkpointed(
+        source.mapInArrow(occur, "host string, token long, vector long, pages long, place long, whole long")
+        .groupBy("host", "token").agg(F.bit_xor("vector").alias("vector"), F.sum("pages").alias("pages"),
+                                      F.sum("place").alias("place"), F.max("whole").alias("whole"))
+        .where((F.col("pages") >= least_pages) | (F.col("whole") > 0)), "page-tokens")
+    varied = (every.where("whole > 0").groupBy(F.col("host").alias("varied")).agg(F.count(F.lit(1)).alias("texts"))
+              .where(F.col("texts") >= least_pages))
+    tokens = every.where((F.col("whole") == 0) & (F.col("pages") >= least_pages)).join(
+        varied, F.col("host").eqNullSafe(F.col("varied")), "left_semi")
     # What most pages of a host share; a class of one token has nothing to nest in.
     classes = (tokens.groupBy("host", "vector", "pages")
                .agg(F.sort_array(F.collect_list(F.struct("place", "token"))).alias("tokens")).where(F.size("tokens") > 1))
@@ -90,13 +101,12 @@ def main_text(html: str, template: dict[int, int]) -> str:
 
     ``template`` gives each fixed token's place.  A token out of order, such
     as a fixed phrase that an article happens to use, is left in the text.
-    An ``article`` or ``main`` element, if there is one, bounds the text.
+    ``article`` and ``main`` elements bound the text if they hold most of it.
     """
-    pieces: list[str | None] = []
-    inside: list[str | None] = []
+    pieces: list[tuple[bool, str | None]] = []
     open_tags: list[tuple[str, bool]] = []
     hidden = article = 0
-    at, found = -1, False
+    at = -1
     for part in PART.finditer(html):
         if text := part["text"]:
             if not hidden:
@@ -104,7 +114,7 @@ def main_text(html: str, template: dict[int, int]) -> str:
                 if place > at:
                     at = place
                 else:
-                    (inside if article else pieces).append(text)
+                    pieces.append((article > 0, text))
             continue
         tag = (part["tag"] or "").lower()
         if not tag:
@@ -112,9 +122,9 @@ def main_text(html: str, template: dict[int, int]) -> str:
         if template and (place := template.get(_hash(part[0]), -1)) > at:
             at = place
         if tag in BLOCKS:
-            (inside if article else pieces).append(None)
+            pieces.append((article > 0, None))
         elif tag == "br":
-            (inside if article else pieces).append(" ")
+            pieces.append((article > 0, " "))
         if part["end"]:
             if any(name == tag for name, _ in open_tags):  # what was left open inside ends here, too
                 while True:
@@ -124,13 +134,13 @@ def main_text(html: str, template: dict[int, int]) -> str:
                     if name == tag:
                         break
         elif tag not in _VOID and (tag in BLOCKS or tag in _NEVER) and tag not in ("p", "li") and not part["more"].endswith("/"):
-            hides = tag in _NEVER or tag == "header" and not article or bool(part["more"] and _SIDE.search(part["more"]))
+            hides = tag in _NEVER or tag == "header" and not article or bool(
+                part["more"] and tag not in _ALWAYS and _SIDE.search(part["more"]))
             open_tags.append((tag, hides))
             hidden += hides
-            if tag in ("article", "main") and not hidden:
-                found = True
             article += tag in ("article", "main")
-    return joined_blocks(inside if found else pieces)
+    everything, inside = joined_blocks(text for _, text in pieces), joined_blocks(text for own, text in pieces if own)
+    return inside if 2 * len(inside) >= len(everything) else everything
 
 
 def extract_main_text(pages: DataFrame, id_col: str = "page_id", url_col: str = "url", html_col: str = "html",

@@ -30,7 +30,7 @@ from pyspark.sql import functions as F
 # Together they hold a few dozen MB, however many different words a worker meets.
 KNOWN_WORDS, KNOWN_LENGTH, KNOWN_PAIRS = 50_000, 48, 200_000
 # Texts turned into one output batch hold about so many characters.
-BATCH_CHARS = 8 << 20
+BATCH_CHARS = 2 << 20
 # Above any number of pieces: two ids make one key.
 _PAIR = 1 << 24
 

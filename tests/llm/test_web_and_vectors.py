@@ -27,6 +27,21 @@ def test_template_text_is_dropped_and_slots_stay(spark):
     assert (found[20], found[21], found[22], found[23]) == ("alone", "", "", "a b")
 
 
+def test_articles_are_never_lost(spark):
+    story = "<p>A long story that goes on for a while.</p><p>And its second part.</p>"
+    wrapped = ['<body class="has-sidebar">{}</body>', '<div class="no-sidebar">{}</div>', '<article class="comment-open">{}</article>',
+               "<div>{}</div><article>teaser</article>"]
+    pages = [(i, f"http://h{i}.example/", shape.format(story)) for i, shape in enumerate(wrapped)]
+    pages += [(10 + i, f"http://copies.example/{i}", f"<div>Menu</div>{story}") for i in range(8)]
+    pages += [(30, "http://k.example/", "<div class='site-footer'>f</div><div class='cookie-banner'>c</div>" + story)]
+    pages += [(40, "http://l.example/", "<a " * 200_000 + story)]
+    found = {r.id: r.text for r in page_templates.extract_main_text(
+        spark.createDataFrame(pages, "page_id long, url string, html string")).collect()}
+    text = "A long story that goes on for a while.\nAnd its second part."
+    assert found[0] == found[1] == found[2] == found[30] == text and found[3] == text + "\nteaser"
+    assert all(found[10 + i].endswith(text) for i in range(8)) and found[40].endswith("And its second part.")
+
+
 def _response(name, payload, extra=b""):
     http = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=iso-8859-1\r\n\r\n" + payload
     return (b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <urn:uuid:%s>\r\nWARC-Target-URI: http://x.example/\r\n%s"
