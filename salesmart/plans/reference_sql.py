@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from salesmart.plans.customer_periods import PERIODS_SQL
 from salesmart.plans.latest_rental import LATEST_RENTAL_SQL
+from salesmart.plans.profile import PROFILE_SQL
 
 
 def half_even(units: str, den: str) -> str:
@@ -814,4 +815,5 @@ BY_QUERY: dict[str, str] = {
     "units_matrix": UNITS_MATRIX,
     "distinct_customers_by_period": DISTINCT_CUSTOMERS_BY_PERIOD,
     "place_payments_without_rental": LATEST_RENTAL_SQL,
+    "profile_sources": PROFILE_SQL,
 }

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from salesmart.plans import analytics, customer_periods, customers, incremental, latest_rental, level_shifts, loads
 from salesmart.plans import mart as mart_plans
-from salesmart.plans import markets, quality, reconcile, refresh, render, report_tables, reports, staging, statements
+from salesmart.plans import markets, profile, quality, reconcile, refresh, render, report_tables, reports, staging, statements
 from salesmart.session import shared_dir
 from salesmart.sources import Sources
 
@@ -351,6 +351,10 @@ def load_mart_incrementally(spark: SparkSession, root: str) -> DataFrame:
 
 # ---------------------------------------------------------------- analytics
 
+def profile_sources(spark: SparkSession, root: str) -> DataFrame:
+    return profile.profile_sources(_sources(spark, root))
+
+
 def distinct_customers_by_period(spark: SparkSession, root: str) -> DataFrame:
     """Distinct customers of calendar periods, from a stored summary that answers any span of days."""
     path = f"{_work_dir(spark, 'customer-returns', root, fresh=True)}/customer_returns"
