@@ -22,8 +22,12 @@ from pyspark.sql import functions as F
 
 from salesmart.operators import checkpointed
 
-# Neighbours kept for each node, rounds of introductions, and nodes a query keeps in view.
-NEIGHBOURS, ROUNDS, WIDTH = 30, 4, 200
+# Neighbours kept for each node, and nodes a query keeps in view.
+NEIGHBOURS, WIDTH = 30, 200
+# The graph is done when a round changes no more than this share of all neighbours.
+SETTLED = 0.1
+# Longer components are cut to this in the copies that graph and search go by, so that squares stay finite.
+_LONGEST = 1e18
 # Sets of pivots for the first neighbours, pivots in each, and vectors in a row that are compared at a time.
 PIVOT_SETS, PIVOTS, RUN = 4, 256, 256
 # Nearest others that a vector learns of from each introduction.
@@ -96,7 +100,7 @@ def _introduced(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _introduce(rows: pa.Table) -> pa.RecordBatch:
     return _nearest_in_groups(rows["group"].to_numpy(), rows["node"].to_numpy(), rows["reach"].to_numpy(),
-                              _matrix(rows["point"], np.float16).astype(np.float32), _TOLD)
+                              _matrix(rows["point"], np.float32), _TOLD)
 
 
 def _in_a_row(told: int):
@@ -105,27 +109,25 @@ def _in_a_row(told: int):
         for batch in batches:
             if len(batch):
                 yield _nearest_in_groups(np.arange(len(batch)) // RUN, batch["node"].to_numpy(),
-                                         np.full(len(batch), np.inf), _matrix(batch["point"], np.float16).astype(np.float32), told)
+                                         np.full(len(batch), np.inf), _matrix(batch["point"], np.float32), told)
     return meet
 
 
 def _nearest(links: DataFrame, owner: str, other: str, count: int) -> DataFrame:
     """The ``count`` nearest different ``other`` of each ``owner``; ties go to the smaller one."""
-    once = links.groupBy(owner, other).agg(F.min("distance").alias("distance"))
+    once = links.groupBy(owner, other).agg(F.min("distance").alias("distance"), F.min("new").alias("new"))
     rank = F.row_number().over(Window.partitionBy(owner).orderBy("distance", other))
     return once.select("*", rank.alias("rank")).where(F.col("rank") <= count).drop("rank")
 
 
 def short_points(nodes: DataFrame, seed: int = 11) -> DataFrame:
-    """``node`` and ``point``, a half-precision copy of each vector, with its place in each order of the pivots.
+    """``node`` and ``point``, a single-precision copy of each vector, with its place in each order of the pivots.
 
     Graph and search go by these copies; only final distances need the
     vectors themselves.
     """
     drawn = nodes.orderBy(F.xxhash64(F.lit(seed), "node"), "node").limit(PIVOT_SETS * PIVOTS).select("vector").collect()
     pivots = [np.array([r["vector"] for r in drawn[i::PIVOT_SETS] or drawn]) for i in range(PIVOT_SETS)]
-    largest = nodes.agg(F.max(F.array_max(F.transform("vector", F.abs)))).first()[0]
-    scale = max(1.0, (largest or 0.0) / 100)
 
     def place(vectors: np.ndarray, own: np.ndarray) -> np.ndarray:
         """Number of the nearest pivot, plus a fraction that grows with the distance to it."""
@@ -139,7 +141,7 @@ def short_points(nodes: DataFrame, seed: int = 11) -> DataFrame:
             if len(batch):
                 vectors = batch["vector"].flatten().to_numpy().reshape(len(batch), -1)
                 yield pa.RecordBatch.from_arrays(
-                    [batch["node"], pa.array([v.tobytes() for v in (vectors / scale).astype(np.float16)], pa.binary()),
+                    [batch["node"], pa.array([v.tobytes() for v in vectors.clip(-_LONGEST, _LONGEST).astype(np.float32)], pa.binary()),
                      *(pa.array(place(vectors, own)) for own in pivots)],
                     ["node", "point", *(f"along_{i}" for i in range(PIVOT_SETS))])
 
@@ -147,9 +149,11 @@ def short_points(nodes: DataFrame, seed: int = 11) -> DataFrame:
         shorten, "node long, point binary, " + ", ".join(f"along_{i} double" for i in range(PIVOT_SETS))), "points")
 
 
-def build_graph(points: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = ROUNDS) -> DataFrame:
+def build_graph(points: DataFrame, neighbours: int = NEIGHBOURS, settled: float = SETTLED) -> DataFrame:
     """``node``, ``near`` and squared ``distance`` of each node's neighbours; ``points`` comes from ``short_points``.
 
+    Rounds of introductions go on until at most ``settled`` of all neighbours
+    are ``new``, so a larger table gets as many rounds as it needs.
     A node that many count as a neighbour meets the nearest of them, two for
     every three neighbours of its own, so no group grows with the data.
     """
@@ -159,8 +163,8 @@ def build_graph(points: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = R
         row = points.repartitionByRange(f"along_{i}").sortWithinPartitions(f"along_{i}").select("node", "point")
         found = row.mapInArrow(_in_a_row(neighbours), kind)
         met = found if met is None else met.union(found)
-    links = checkpointed(_nearest(met, "node", "near", neighbours), "neighbours")
-    for _ in range(rounds):
+    links = checkpointed(_nearest(met.withColumn("new", F.lit(1)), "node", "near", neighbours), "neighbours")
+    while (links.agg(F.avg("new")).first()[0] or 0) > settled:
         reach = (links.groupBy("node").agg(F.count(F.lit(1)).alias("n"), F.max("distance").alias("reach"))
                  .select("node", F.when(F.col("n") < neighbours, F.lit(float("inf"))).otherwise(F.col("reach"))
                          .cast("double").alias("reach")))
@@ -170,7 +174,8 @@ def build_graph(points: DataFrame, neighbours: int = NEIGHBOURS, rounds: int = R
                   .union(links.select(F.col("node").alias("group"), "node")).distinct())
         rows = (groups.join(points.select("node", "point").join(reach, "node"), "node")
                 .select("group", "node", "reach", "point").repartition("group").sortWithinPartitions("group"))
-        links = checkpointed(_nearest(links.union(rows.mapInArrow(_introduced, kind)), "node", "near", neighbours), "neighbours")
+        found = rows.mapInArrow(_introduced, kind).withColumn("new", F.lit(1))
+        links = checkpointed(_nearest(links.withColumn("new", F.lit(0)).unionByName(found), "node", "near", neighbours), "neighbours")
     return links
 
 
@@ -183,8 +188,8 @@ def search_graph(queries: DataFrame, points: DataFrame, links: DataFrame, width:
     def measure(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if len(batch):
-                apart = (_matrix(batch["target"], np.float16).astype(np.float32)
-                         - _matrix(batch["point"], np.float16).astype(np.float32))
+                apart = (_matrix(batch["target"], np.float32)
+                         - _matrix(batch["point"], np.float32))
                 yield pa.RecordBatch.from_arrays(
                     [batch["query"], batch["node"], pa.array((apart ** 2).sum(1))], ["query", "node", "distance"])
 

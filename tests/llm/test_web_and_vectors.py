@@ -96,6 +96,20 @@ def test_neighbours_against_brute_force(spark):
     assert found.query_id.nunique() == 30 and hits >= 0.9 * 300
 
 
+def test_one_huge_vector_changes_no_neighbours(spark):
+    r = np.random.default_rng(8)
+    points = r.normal(size=(900, 8)) * 0.1
+    rows = [(i, p.tolist()) for i, p in enumerate(points)] + [(5000, [1e9] * 8), (5001, [1e200] * 8)]
+    table = spark.createDataFrame(rows, "vec_id long, embedding array<double>")
+    found = neighbour_graph.nearest_neighbours(table, table.where("vec_id % 100 = 0").select("vec_id")).where("query_id < 5000").collect()
+    hits = 0
+    for query in range(0, 900, 100):
+        apart = ((points - points[query]) ** 2).sum(1)
+        apart[query] = np.inf
+        hits += len({row.id for row in found if row.query_id == query} & set(apart.argsort()[:10].tolist()))
+    assert hits >= 0.9 * 90
+
+
 def test_few_or_no_vectors(spark):
     few = spark.createDataFrame([(1, [1.0, 0.0]), (2, [0.0, 1.0]), (3, [1.0, 0.0])], "vec_id long, embedding array<float>")
     found = neighbour_graph.nearest_neighbours(few, few.select("vec_id")).collect()
