@@ -31,8 +31,8 @@ from pyspark.sql import functions as F
 from salesmart.operators import checkpointed
 
 BUCKETS = 10_000
-# A feature is frequent if it is at least one in so many of some stretch of words; no more than so many are kept.
-FREQUENT = 1 << 15
+# A feature is frequent if there is at least one of it to so many words, so there are at most twice as many.
+FREQUENT = 1 << 16
 STRETCH = 1 << 18
 
 _WORD = re.compile(rb"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -93,18 +93,18 @@ def _frequent(counts: Counter, words: int) -> list[tuple]:
 
 
 def frequent_features(texts: DataFrame) -> list[tuple[bytes, bytes | None]]:
-    """The most frequent words and pairs of all texts, at most ``FREQUENT``.
+    """The frequent words and pairs of all texts.
 
-    Each stretch of words reports only what is frequent in it.  A feature that
-    is frequent in the whole corpus is so in some stretch, and what a task
-    holds or sends doesn't grow with the number of different words.
+    Each stretch of words reports only what is frequent in it, and its length.
+    A feature that is frequent in the whole corpus is so in some stretch, and
+    what a task holds or sends doesn't grow with the number of different words.
     """
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         def told() -> pa.RecordBatch:
-            found = [(w, None, n) for w, n in _frequent(single, seen)] + [(*p, n) for p, n in _frequent(double, seen)]
+            found = [(None, None, seen)] + [(w, None, n) for w, n in _frequent(single, seen)]
+            found += [(*p, n) for p, n in _frequent(double, seen)]
             kinds = pa.binary(), pa.binary(), pa.int64()
-            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found) if found else [()] * 3, kinds)],
-                                              ["word", "following", "n"])
+            return pa.RecordBatch.from_arrays([pa.array(c, k) for c, k in zip(zip(*found), kinds)], ["word", "following", "n"])
 
         single, double, seen = Counter(), Counter(), 0
         for batch in batches:
@@ -118,8 +118,10 @@ def frequent_features(texts: DataFrame) -> list[tuple[bytes, bytes | None]]:
                     single, double, seen = Counter(), Counter(), 0
         yield told()
 
-    found = texts.mapInArrow(count, "word binary, following binary, n long")
-    top = found.groupBy("word", "following").agg(F.sum("n").alias("n")).orderBy(F.desc("n"), "word", "following").limit(FREQUENT)
+    found = checkpointed(texts.mapInArrow(count, "word binary, following binary, n long")
+                         .groupBy("word", "following").agg(F.sum("n").alias("n")), "features")
+    words = found.where("word IS NULL").agg(F.sum("n")).first()[0] or 0
+    top = found.where("word IS NOT NULL").where(F.col("n") >= words / FREQUENT)
     return [(bytes(r.word), None if r.following is None else bytes(r.following)) for r in top.collect()]
 
 
