@@ -13,6 +13,7 @@ import hashlib
 import json
 import re
 import uuid
+import zlib
 from base64 import b32encode
 from collections.abc import Iterator
 from html import unescape
@@ -47,8 +48,47 @@ def _headers(lines: list[str]) -> dict[str, str]:
     return found
 
 
+def joined_chunks(body: bytes) -> bytes:
+    """Data of a chunked body; a body without chunk sizes is returned as it is, as some archives join the chunks."""
+    parts, at = [], 0
+    while (end := body.find(b"\r\n", at)) >= 0 and (size := re.fullmatch(rb"\s*([0-9A-Fa-f]{1,8})\s*(?:;.*)?", body[at:end])):
+        length = int(size[1], 16)
+        if not length:
+            return b"".join(parts)
+        parts.append(body[end + 2:end + 2 + length])
+        at = end + 4 + length
+    return b"".join(parts) if parts else body
+
+
+def unpacked(body: bytes, encoding: str) -> bytes:
+    """A body without its content encoding: gzip or deflate, also with the end missing.
+
+    A body that doesn't begin as its encoding does was stored plain and stays.
+    Of other encodings only a plain body is kept.
+    """
+    if encoding in ("", "identity"):
+        return body
+    if encoding not in ("gzip", "x-gzip", "deflate"):
+        return body if body.lstrip()[:1] == b"<" else b""
+    for form in (zlib.MAX_WBITS | 32, -zlib.MAX_WBITS) if encoding == "deflate" else (zlib.MAX_WBITS | 32,):
+        parts, rest = [], body
+        try:
+            while rest:  # gzip data may have several members
+                member = zlib.decompressobj(form)
+                parts.append(member.decompress(rest))
+                rest = member.unused_data
+        except zlib.error:
+            pass
+        if any(parts):
+            return b"".join(parts)
+    return body
+
+
 def read_response(record: bytes | None) -> tuple[dict[str, str], str, dict[str, str], bytes] | None:
-    """WARC headers, HTTP status line, HTTP headers and payload; None unless it is a whole response record."""
+    """WARC headers, HTTP status line, HTTP headers and payload; None unless it is a whole response record.
+
+    The payload is the body without chunks, still in its content encoding.
+    """
     head, _, content = (record or b"").partition(b"\r\n\r\n")
     version, *lines = head.decode("utf-8", "replace").split("\r\n")
     warc = _headers(lines)
@@ -58,7 +98,8 @@ def read_response(record: bytes | None) -> tuple[dict[str, str], str, dict[str,
     content = content[:int(length)] if length.isdigit() else content.removesuffix(b"\r\n\r\n")
     http, _, payload = content.partition(b"\r\n\r\n")
     status, *lines = http.decode("latin-1").split("\r\n")
-    return warc, status, _headers(lines), payload
+    fields = _headers(lines)
+    return warc, status, fields, joined_chunks(payload) if "chunked" in fields.get("transfer-encoding", "").lower() else payload
 
 
 def page_summary(html: str) -> tuple[str, list[str], str]:
@@ -83,11 +124,14 @@ def derived_records(record: bytes | None) -> list[tuple[str | None, ...]]:
     if found is None:
         return []
     warc, status, http, payload = found
-    charset = _CHARSET.search(http.get("content-type", "")) or _CHARSET.search(payload[:1024].decode("latin-1"))
+    body = payload
+    for encoding in reversed(http.get("content-encoding", "").lower().split(",")):
+        body = unpacked(body, encoding.strip())
+    charset = _CHARSET.search(http.get("content-type", "")) or _CHARSET.search(body[:1024].decode("latin-1"))
     try:
-        html = payload.decode(charset[1] if charset else "utf-8", "replace")
+        html = body.decode(charset[1] if charset else "utf-8", "replace")
     except LookupError:
-        html = payload.decode("utf-8", "replace")
+        html = body.decode("utf-8", "replace")
     title, links, text = page_summary(html)
     source, source_digest = warc["warc-record-id"], warc.get("warc-payload-digest") or digest(payload)
     metadata = json.dumps({"warc": warc, "status": status, "http": http, "title": title, "links": links},
@@ -116,7 +160,8 @@ def derive_archive(records: DataFrame, record_col: str = "record") -> DataFrame:
 
     ``record_col`` holds whole WARC records as bytes.  Records of other
     types, null ones and ones without an identifier yield nothing; a
-    response without a payload yields empty text.  Repeated records yield
+    response without a payload yields empty text.  Chunked, gzip and deflate
+    bodies are decoded first.  Repeated records yield
     equal rows.  Other columns are not read.
     """
     def derive(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

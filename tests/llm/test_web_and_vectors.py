@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import gzip
 import json
+import zlib
 
 import numpy as np
 from pyspark.sql import functions as F
@@ -63,6 +65,26 @@ def test_archive_records_refer_to_their_response(spark):
     assert b"WARC-Refers-To: <urn:uuid:1>" in head and block == "café".encode() + b"\r\n\r\n"
 
 
+def test_encoded_bodies_are_decoded():
+    page = "<title>T</title><p>Some long café text.</p>".encode() * 3
+    chunks = lambda data: b"".join(b"%X;x=1\r\n%s\r\n" % (len(data[i:i + 20]), data[i:i + 20]) for i in range(0, len(data), 20)) + b"0\r\n\r\n"
+    raw = zlib.compressobj(wbits=-15)
+    packed = {"gzip": gzip.compress(page), "deflate": zlib.compress(page), "Deflate": raw.compress(page) + raw.flush(),
+              "GZIP": gzip.compress(page[:50]) + gzip.compress(page[50:]), "identity": page, "br": page, "x-gzip": page,
+              "deflate, gzip": gzip.compress(zlib.compress(page))}
+    expected = web_archive.page_summary(page.decode())[2]
+    for encoding, body in packed.items():
+        for chunked in (False, True):
+            http = (b"HTTP/1.1 200 OK\r\nContent-Encoding: %s\r\n%s\r\n" % (
+                encoding.encode(), b"Transfer-Encoding: chunked\r\n" * chunked)) + (chunks(body) if chunked else body)
+            record = b"WARC/1.0\r\nWARC-Type: response\r\nWARC-Record-ID: <1>\r\nContent-Length: %d\r\n\r\n" % len(http) + http
+            metadata, conversion = web_archive.derived_records(record)
+            assert conversion[-1] == expected and conversion[6] == web_archive.digest(body), encoding
+    assert web_archive.joined_chunks(page) == page and web_archive.joined_chunks(b"") == b""
+    assert web_archive.unpacked(gzip.compress(page)[:-12], "gzip").startswith(page[:20])
+    assert web_archive.unpacked(b"\x00\x01", "br") == b"" and web_archive.unpacked(b"", "gzip") == b""
+
+
 def test_documents_across_ranges(spark, scratch_dir):
     files = {"a": [1, 2, 9, 3, 9, 9, *[4] * 23, 9, 5], "b": [9], "c": [], "d": [7] * 16, "e": [*[1] * 7, 9, *[2] * 7, 9]}
     for name, tokens in files.items():
