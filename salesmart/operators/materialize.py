@@ -38,6 +38,23 @@ def checkpointed(df: DataFrame, name: str = "stage") -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def bucketed(df: DataFrame, key: str, buckets: int, name: str = "stage") -> DataFrame:
+    """Store ``df`` in ``buckets`` files by the hash of ``key`` and return the stored copy.
+
+    Copies with equally many buckets join on ``key`` without a shuffle, as
+    often as needed.  Spark keeps the layout in its catalog, but the returned
+    frame knows it already, so the catalog's entry goes at once.
+    """
+    path = work_path(df, name)
+    table = f"{name}_{uuid.uuid4().hex}".replace("-", "_")
+    (df.repartition(buckets, key).write.bucketBy(buckets, key).sortBy(key).option("path", path).saveAsTable(table))
+    if (stored := _stored.get()) is not None:
+        stored.append(path)
+    found = df.sparkSession.table(table)
+    df.sparkSession.sql(f"DROP TABLE {table}")
+    return found
+
+
 def _delete(spark: SparkSession, path: str) -> None:
     jvm = spark.sparkContext._jvm
     hadoop_path = jvm.org.apache.hadoop.fs.Path(path)

@@ -23,7 +23,7 @@ from pyspark.sql import types as T
 
 from salesmart.functions import (equal_ignore_case, local_time, present, safe_ratio, to_day,
                                  verdict)
-from salesmart.operators import combine_single_rows, run_concurrently
+from salesmart.operators import checkpointed, combine_single_rows, run_concurrently
 from salesmart.plans import geography, reports, staging
 from salesmart.sources import Sources
 
@@ -235,6 +235,8 @@ def run_reconciliation_suite(src: Sources, sales: DataFrame, customers: DataFram
 
 def attribution_path_comparison(src: Sources) -> DataFrame:
     """Film revenue per year and country by the staff member's store versus the item's store."""
+    # Read by both paths, so copies are removed once.
+    src.pin("film_payment_facts", checkpointed(staging.film_payment_facts(src), "film-facts"))
     dated = staging.dated_film_payments(src)
     staff = (dated.where(F.col("store_country").isNotNull())
              .groupBy(F.year("sale_day").alias("year"), F.col("store_country").alias("country"))

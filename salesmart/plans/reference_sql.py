@@ -12,6 +12,7 @@ arithmetic, because DuckDB divides decimals as doubles.
 from __future__ import annotations
 
 from salesmart.plans.customer_periods import PERIODS_SQL
+from salesmart.plans.item_path import CROSS_STORE_SQL
 from salesmart.plans.latest_rental import LATEST_RENTAL_SQL
 from salesmart.plans.profile import PROFILE_SQL
 
@@ -815,5 +816,6 @@ BY_QUERY: dict[str, str] = {
     "units_matrix": UNITS_MATRIX,
     "distinct_customers_by_period": DISTINCT_CUSTOMERS_BY_PERIOD,
     "place_payments_without_rental": LATEST_RENTAL_SQL,
+    "cross_store_revenue": CROSS_STORE_SQL,
     "profile_sources": PROFILE_SQL,
 }

@@ -96,10 +96,7 @@ def _refresh(src: Sources, target: str) -> DataFrame:
     spark = src.spark
     # One pass over the raw sales: store each distinct sale with its
     # placement, then derive both the staging and the quarantine from it.
-    facts = run_concurrently([lambda: checkpointed(staging.film_payment_facts(src)),
-                              lambda: checkpointed(staging.invoice_facts(src))])
-    src.pin("film_payment_facts", facts[0])
-    src.pin("invoice_facts", facts[1])
+    staging.store_facts(src)
     stg = build_staging(src).stored()
     mart = build_mart(spark, stg)
     tables = mart.tables()

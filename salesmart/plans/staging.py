@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from salesmart.functions import present, ratio_half_even, to_day
-from salesmart.operators import collapse_copies, lookup_join, run_concurrently, skew_split_join
+from salesmart.operators import checkpointed, collapse_copies, lookup_join, run_concurrently, skew_split_join
 from salesmart.plans import geography
 from salesmart.sources import Sources
 
@@ -262,6 +262,17 @@ def customers_by_home_country_music(src: Sources) -> DataFrame:
             .withColumn("channel", F.lit("music")))
 
 
+def store_facts(src: Sources) -> Sources:
+    """Store each distinct sale of both channels once, for all plans over ``src`` to share; returns ``src``."""
+    film, music = run_concurrently([lambda: checkpointed(film_payment_facts(src), "film-facts"),
+                                    lambda: checkpointed(invoice_facts(src), "music-facts")])
+    src.pin("film_payment_facts", film)
+    src.pin("film_payments", film.select(*src.film_payment.columns))
+    src.pin("invoice_facts", music)
+    src.pin("music_invoices", music.select("invoice_id", "customer_id", "invoice_date", "billing_country", "total"))
+    return src
+
+
 def _write_all(outputs: dict[str, DataFrame], target: str) -> dict[str, str]:
     """Write tables under ``target`` as concurrent jobs; return their paths."""
     paths = {name: f"{target.rstrip('/')}/{name}" for name in outputs}
@@ -271,7 +282,11 @@ def _write_all(outputs: dict[str, DataFrame], target: str) -> dict[str, str]:
 
 
 def write_film_ingest(src: Sources, target: str) -> dict[str, str]:
-    """Write ``film_payments``, one clean row per sale, and ``quarantine_undated_payments``."""
+    """Write ``film_payments``, one clean row per sale, and ``quarantine_undated_payments``.
+
+    Both come from one stored copy of the distinct payments.
+    """
+    src.pin("film_payment_facts", checkpointed(film_payment_facts(src), "film-facts"))
     return _write_all({"film_payments": ingest_film_payments(src),
                        "quarantine_undated_payments": undated_film_payments(src)}, target)
 

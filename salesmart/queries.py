@@ -16,7 +16,7 @@ import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 
-from salesmart.plans import analytics, customer_periods, customers, incremental, latest_rental, level_shifts, loads
+from salesmart.plans import analytics, customer_periods, customers, incremental, item_path, latest_rental, level_shifts, loads
 from salesmart.plans import mart as mart_plans
 from salesmart.plans import markets, profile, quality, reconcile, refresh, render, report_tables, reports, staging, statements
 from salesmart.session import shared_dir
@@ -300,7 +300,7 @@ def reconcile_daily_revenue(spark: SparkSession, root: str) -> DataFrame:
 
 
 def reconciliation_suite(spark: SparkSession, root: str) -> DataFrame:
-    src = _sources(spark, root)
+    src = staging.store_facts(_sources(spark, root))
     target = _work_dir(spark, "reconciliation", root, fresh=True)
     return reconcile.run_reconciliation_suite(
         src, mart_plans.report_sales(src), mart_plans.report_customers(src), target)
@@ -310,6 +310,11 @@ def attribution_path_comparison(spark: SparkSession, root: str) -> DataFrame:
     return reconcile.attribution_path_comparison(_sources(spark, root))
 
 
+def cross_store_revenue(spark: SparkSession, root: str) -> DataFrame:
+    """Film revenue per year by the country that served the sale and the country that owned the item."""
+    return item_path.cross_store_revenue(item_path.store_by_rental(_sources(spark, root)))
+
+
 # --------------------------------------------------------- publish and load
 
 def refresh_sales_mart(spark: SparkSession, root: str) -> DataFrame:
