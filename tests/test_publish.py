@@ -63,6 +63,19 @@ def test_incremental_merge_equals_full_build(spark, scratch_dir):
     assert _rows(again) == _rows(want)
 
 
+def test_merge_adds_invoices_that_came_after_the_base(spark, scratch_dir):
+    state = os.path.join(scratch_dir, "state")
+    src = fixture_sources(spark)
+    early = src.replace(music_invoices=src.music_invoices.where("invoice_id <= 3"),
+                        music_invoice_items=src.music_invoice_items.where("invoice_id <= 3"))
+    incremental.build_base(early, "2025-07-01 00:00:00", state)
+    half = src.replace(music_invoices=src.music_invoices.where("invoice_id <= 4"))
+    incremental.merge_late_payments(half, state)
+    merged = incremental.merge_late_payments(src, state)
+    full = mart_plans.mart_from_sources(fixture_sources(spark))
+    assert _rows(merged) == _rows(incremental.natural_fact(full.fact_sales, full.dim_date, full.dim_country, full.dim_channel))
+
+
 def test_create_mart_publishes_typed_empty_tables(spark, scratch_dir):
     from salesmart.plans.mart import MART_SCHEMAS
 
