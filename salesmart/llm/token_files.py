@@ -82,3 +82,14 @@ def count_document_tokens(files: DataFrame, separator: int, width: str = "uint16
             .select("path", "documents", F.posexplode(F.arrays_zip(starts.alias("start"), F.col("ends").alias("end"))))
             .select("path", (F.col("documents") + F.col("pos")).alias("document"), F.col("col.start").alias("first_token"),
                     (F.col("col.end") - F.col("col.start")).alias("n_tokens")))
+
+
+def name_documents(counts: DataFrame, order: DataFrame) -> DataFrame:
+    """The counted documents with the ids that ``order`` (``path, document, id``) gives to them.
+
+    Writers of token files know which document they wrote at which place of a
+    file.  A listed document that its file doesn't hold has a null
+    ``n_tokens``, which tells of a file cut short; one that isn't listed has a
+    null ``id``.
+    """
+    return counts.join(order.select("path", "document", "id"), ["path", "document"], "full")

@@ -95,6 +95,24 @@ def test_documents_across_ranges(spark, scratch_dir):
     assert got == {"a": [(0, 2), (3, 1), (5, 0), (6, 23), (30, 1)], "b": [(0, 0)], "c": [], "d": [(0, 16)], "e": [(0, 7), (8, 7)]}
 
 
+def test_token_counts_equal_a_plain_split_and_carry_ids(spark, scratch_dir):
+    random = np.random.default_rng(5)
+    rows, expected = [], {}
+    for name in ("x", "y", "z"):
+        documents = [random.integers(0, 9, random.integers(0, 30)) for _ in range(60)]
+        np.concatenate([np.append(d, 9) for d in documents]).astype("<u2").tofile(f"{scratch_dir}/{name}")
+        for i, document in enumerate(documents):
+            rows.append((f"{scratch_dir}/{name}", i, len(rows) * 7, "extra"))
+            expected[rows[-1][2]] = len(document)
+    order = spark.createDataFrame([*rows, (f"{scratch_dir}/x", 60, -1, None)], "path string, document long, id long, n_tokens string")
+    for size in (7, 64, 100_000):
+        counts = token_files.count_document_tokens(order, separator=9, block_tokens=size)
+        found = {r.id: r.n_tokens for r in token_files.name_documents(counts, order).collect()}
+        assert found == {**expected, -1: None}
+    unlisted = token_files.name_documents(counts, order.where("id > 0")).where("id IS NULL").collect()
+    assert [(r.path[-1], r.document, r.n_tokens) for r in unlisted] == [("x", 0, expected[0])]
+
+
 def test_neighbours_against_brute_force(spark):
     random = np.random.default_rng(8)
     points = random.normal(size=(3000, 16))
