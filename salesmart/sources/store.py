@@ -77,8 +77,12 @@ class MartStore:
     def commit(self, version: int) -> None:
         """Make what this instance wrote as ``version`` the one readers see."""
         stamp = dt.datetime.now(dt.timezone.utc).replace(tzinfo=None)
-        row = self.spark.createDataFrame([(version, stamp, self._own_folder(version))], COMMIT_SCHEMA)
-        row.coalesce(1).write.mode("append").parquet(f"{self.root}/commits")
+        # Literals need no Python worker, which takes seconds to start on each executor.
+        row = self.spark.range(0, 1, 1, 1).select(
+            F.lit(version).cast("int").alias("version"),
+            F.lit(stamp.isoformat(" ")).cast("timestamp_ntz").alias("committed_at"),
+            F.lit(self._own_folder(version)).alias("folder"))
+        row.write.mode("append").parquet(f"{self.root}/commits")
         self._folders[version] = self._own_folder(version)
 
     def read(self, table: str, version: int | None = None) -> DataFrame:

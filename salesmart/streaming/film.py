@@ -12,15 +12,24 @@ extract may re-send a payment.  The streaming plans therefore
   and each micro-batch adds its exact deltas to the daily table;
 * write every sink keyed by micro-batch id (versioned tables or Spark's
   file sink), so a batch replayed after a restart rewrites the same output.
+
+Every batch opens and commits one state file per state partition and state.
+Queries therefore start with no more state partitions than the cluster has
+cores, and RocksDB keeps states that outgrow the executors' memory on disk.
 """
 
 from __future__ import annotations
 
+import contextlib
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from salesmart.functions import ratio_half_even
+from salesmart.operators import checkpointed
+from salesmart.operators.joins import BROADCAST_ROW_LIMIT
 from salesmart.plans.staging import MEAN, REVENUE
 from salesmart.sources.store import MartStore
 
@@ -30,6 +39,38 @@ PAYMENT_LATENESS = "401 days"
 # for collapsing them when no per-day state is needed.
 COPY_WINDOW = "1 day"
 
+STATE_STORE = "spark.sql.streaming.stateStore"
+
+
+@contextlib.contextmanager
+def state_settings(spark: SparkSession) -> Iterator[None]:
+    """Settings for a stateful query that starts inside the block.
+
+    A query copies the session's settings when it starts and keeps the number
+    of its state partitions in its checkpoint, so the session gets its own
+    settings back at once.
+    """
+    partitions = min(int(spark.conf.get("spark.sql.shuffle.partitions")), spark.sparkContext.defaultParallelism)
+    wanted = {
+        "spark.sql.shuffle.partitions": str(partitions),
+        f"{STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+        f"{STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+    before = {key: spark.conf.get(key, None) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+
+
+def stored_lookup(lookup: DataFrame, name: str) -> DataFrame:
+    """A static lookup table, stored so that no batch computes it again, and broadcast if it is small."""
+    stored = checkpointed(lookup, name)
+    return F.broadcast(stored) if stored.count() <= BROADCAST_ROW_LIMIT else stored
+
 
 def with_load_time(payments: DataFrame) -> DataFrame:
     """Add ``load_ts``: the load time as an event-time (``timestamp``) column."""
@@ -138,7 +179,7 @@ def start_customers_by_home_country(payments: DataFrame, homes: DataFrame, targe
     the customer base); each batch adds its new customers per country.
     """
     new_customers = payments.select("customer_id").dropDuplicates(["customer_id"])
-    lookup = homes.select(F.col("customer_id").alias("h_customer_id"), "home_country")
+    lookup = stored_lookup(homes.select(F.col("customer_id").alias("h_customer_id"), "home_country"), "stream-homes")
     counted = (new_customers.join(lookup, F.col("customer_id") == F.col("h_customer_id"), "inner")
                .where(F.col("home_country").isNotNull())
                .select(F.col("home_country").alias("customer_country"),
@@ -147,7 +188,8 @@ def start_customers_by_home_country(payments: DataFrame, homes: DataFrame, targe
                              ["num_customers"])
     writer = (counted.writeStream.foreachBatch(lambda df, bid: totals.merge(df, bid))
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_settings(payments.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_customers_by_home_country(spark: SparkSession, target: str) -> DataFrame:
