@@ -97,10 +97,12 @@ def daily_film_deltas(payments: DataFrame, staff: DataFrame) -> DataFrame:
 
     Rows: every new payment (revenue, one payment) and every first payment
     of a customer on a (day, country) (one customer).  Summed per key, they
-    are exact increments.
+    are exact increments.  Copies of a payment share its day, country and
+    customer, so the first payments need no collapsed copies.
     """
     pay = placed(distinct_payments(payments), staff)
-    firsts = pay.dropDuplicatesWithinWatermark(["trans_date", "store_country", "customer_id"])
+    firsts = (placed(with_load_time(payments).withWatermark("load_ts", PAYMENT_LATENESS), staff)
+              .dropDuplicatesWithinWatermark(["trans_date", "store_country", "customer_id"]))
     zero = F.lit(0).cast(REVENUE)
     return (pay.select("trans_date", "store_country", F.col("amount").cast(REVENUE).alias("revenue"),
                        F.lit(1).cast("long").alias("payments"), F.lit(0).cast("long").alias("customers"))
@@ -159,10 +161,11 @@ def start_daily_sales_film(payments: DataFrame, staff: DataFrame, target: str,
     """
     totals = VersionedTotals(payments.sparkSession, target, ["trans_date", "store_country"],
                              ["revenue", "payments", "customers"])
-    writer = (daily_film_deltas(payments, staff).writeStream
+    writer = (daily_film_deltas(payments, stored_lookup(staff, "stream-staff")).writeStream
               .foreachBatch(lambda df, bid: totals.merge(df, bid))
               .option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_settings(payments.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def read_daily_sales_film(spark: SparkSession, target: str) -> DataFrame:
