@@ -250,7 +250,8 @@ def hourly_revenue(payments: DataFrame, staff: DataFrame, lateness: str = "2 hou
 def start_hourly_revenue(payments: DataFrame, staff: DataFrame, target: str, checkpoint: str,
                          lateness: str = "2 hours", trigger: dict | None = None) -> StreamingQuery:
     """Write closed hours to a Parquet table (append mode: each hour once, when final)."""
-    writer = (hourly_revenue(payments, staff, lateness).writeStream
+    writer = (hourly_revenue(payments, stored_lookup(staff, "stream-staff"), lateness).writeStream
               .format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_settings(payments.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
