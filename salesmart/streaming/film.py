@@ -221,10 +221,11 @@ def start_unplaceable_quarantine(payments: DataFrame, staff_reasons: DataFrame,
     Spark's file sink commits each batch's files in its log, so a restart
     never leaves duplicate rows; the dedup state keeps re-sent copies out.
     """
-    writer = (unplaceable_payments(payments, staff_reasons).writeStream
+    writer = (unplaceable_payments(payments, stored_lookup(staff_reasons, "stream-staff")).writeStream
               .format("parquet").outputMode("append")
               .option("path", target).option("checkpointLocation", checkpoint))
-    return writer.trigger(**(trigger or {"availableNow": True})).start()
+    with state_settings(payments.sparkSession):
+        return writer.trigger(**(trigger or {"availableNow": True})).start()
 
 
 def hourly_revenue(payments: DataFrame, staff: DataFrame, lateness: str = "2 hours") -> DataFrame:

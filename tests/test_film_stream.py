@@ -14,6 +14,7 @@ STARTS = [
     (film.start_customers_by_home_country, geography.customer_homes),
     (film.start_daily_sales_film, geography.staff_placement),
     (film.start_hourly_revenue, geography.staff_placement),
+    (film.start_unplaceable_quarantine, geography.staff_placement),
 ]
 
 
