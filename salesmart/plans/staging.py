@@ -33,6 +33,9 @@ from salesmart.sources import Sources
 REVENUE = T.DecimalType(20, 2)
 MEAN = T.DecimalType(18, 2)
 
+# About how many invoice lines one task collapses and totals.
+LINES_PER_TASK = 250_000
+
 
 # ---------------------------------------------------------------- film source
 
@@ -144,9 +147,20 @@ def customers_by_home_country_film(src: Sources) -> DataFrame:
 
 # --------------------------------------------------------------- music source
 
+def _by_invoice(src: Sources, rows: DataFrame) -> DataFrame:
+    """``rows`` dealt by invoice id to a number of tasks that grows with the invoice lines.
+
+    A task's memory then stays the same for any size of source, and tables
+    dealt out this way join without another shuffle.
+    """
+    tasks = src.derived("invoice_tasks", lambda s: max(s.spark.sparkContext.defaultParallelism,
+                                                       -(-s.music_invoice_items.count() // LINES_PER_TASK)))
+    return rows.repartition(tasks, "invoice_id")
+
+
 def music_invoices(src: Sources) -> DataFrame:
     """One row per distinct invoice id, as stored."""
-    return src.derived("music_invoices", lambda s: collapse_copies(s.music_invoices, "invoice_id"))
+    return src.derived("music_invoices", lambda s: collapse_copies(_by_invoice(s, s.music_invoices), "invoice_id"))
 
 
 def invoice_lines(src: Sources) -> DataFrame:
@@ -157,9 +171,7 @@ def invoice_lines(src: Sources) -> DataFrame:
     invoice headers all reuse one shuffle.
     """
     def build(s: Sources) -> DataFrame:
-        return (s.music_invoice_items
-                .select("invoice_id", "invoice_line_id", "track_id", "unit_price", "quantity")
-                .repartition("invoice_id")
+        return (_by_invoice(s, s.music_invoice_items.select("invoice_id", "invoice_line_id", "track_id", "unit_price", "quantity"))
                 .groupBy("invoice_id", "invoice_line_id")
                 .agg(F.max("track_id").alias("track_id"), F.max("unit_price").alias("unit_price"),
                      F.max("quantity").alias("quantity")))
@@ -217,9 +229,9 @@ def ingest_music_invoices(src: Sources) -> DataFrame:
 
 def orphan_invoice_lines(src: Sources) -> DataFrame:
     """Quarantine: distinct lines whose invoice id names no invoice."""
-    ids = src.music_invoices.select("invoice_id")
-    return (collapse_copies(src.music_invoice_items, "invoice_line_id")
-            .join(ids, "invoice_id", "left_anti"))
+    ids = _by_invoice(src, src.music_invoices.select("invoice_id"))
+    orphans = _by_invoice(src, src.music_invoice_items).join(ids, "invoice_id", "left_anti")
+    return collapse_copies(orphans, "invoice_line_id")
 
 
 def daily_sales_music(src: Sources) -> DataFrame:

@@ -11,7 +11,7 @@ import pytest
 from fixtures import fixture_sources
 
 from salesmart.operators import checkpointed, lookup_join, run_concurrently, work_tables
-from salesmart.plans import quality
+from salesmart.plans import quality, staging
 from salesmart.plans.mart import Mart
 
 
@@ -84,3 +84,14 @@ def test_a_job_removes_only_its_own_work_tables(spark):
         assert len(stored) == 2 and all(os.path.isdir(path) for path in stored)
     assert not any(os.path.exists(path) for path in stored)
     assert other[0].count() == 3
+
+
+def test_invoice_tasks_grow_with_the_lines(spark, monkeypatch):
+    plain = staging.ingest_music_invoices(fixture_sources(spark)).collect()
+    orphans = staging.orphan_invoice_lines(fixture_sources(spark)).collect()
+    monkeypatch.setattr(staging, "LINES_PER_TASK", 1)
+    lines = fixture_sources(spark).music_invoice_items
+    src = fixture_sources(spark).replace(music_invoice_items=lines.crossJoin(spark.range(50)).drop("id"))
+    assert staging.invoice_lines(src).rdd.getNumPartitions() == 50 * lines.count()
+    assert set(staging.ingest_music_invoices(src).collect()) == set(plain)
+    assert staging.orphan_invoice_lines(src).collect() == orphans and len(orphans) == 1
