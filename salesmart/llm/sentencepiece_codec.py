@@ -4,7 +4,8 @@ Byte-pair encoding has a property that allows a linear scan: the last token
 of a text's encoding is fixed for each prefix of the text.  An automaton
 finds every piece that ends at a position.  Exactly one of them fits the last
 token of the prefix before it, that is, the two stay apart when their joined
-text is encoded.  The table of last tokens, read backwards, gives the ids.
+text is encoded.  It is the character itself if no longer piece fits, so only
+longer ones are tried.  The table of last tokens, read backwards, gives the ids.
 Fits are remembered per pair of tokens, encodings per word; texts are cut
 into words where no piece reaches across.
 """
@@ -16,7 +17,7 @@ import re
 from collections.abc import Iterator
 from functools import lru_cache
 from heapq import heapify, heappop, heappush
-from itertools import chain
+from itertools import chain, repeat
 from math import inf
 
 import ahocorasick
@@ -61,7 +62,7 @@ class PieceEncoder(dict):
         self.earlier: dict[str, tuple[int, ...]] = {}
         self.automaton = ahocorasick.Automaton()
         for piece, i in self.id.items():
-            if piece.strip(" ") or piece == " ":
+            if len(piece) > 1 and piece.strip(" "):
                 self.automaton.add_word(piece, (i, len(piece)))
         self.automaton.make_automaton()
         # Letters apart from the rest, if no piece joins the two.
@@ -133,7 +134,8 @@ class PieceEncoder(dict):
 
     def _scan(self, word: str) -> tuple[int, ...]:
         """Ids of a text with at most one space, which is in front."""
-        last, fits, solved = [-1] * (len(word) + 1), self.fits, -1
+        # Each character is its own last token until a longer piece fits; -1 stands for one that no piece holds.
+        last, fits, solved = [-1, *map(self.id.get, word, repeat(-1))], self.fits, -1
         for end, (token, length) in self.automaton.iter(word):
             if end != solved:
                 left = last[end + 1 - length]
@@ -169,7 +171,7 @@ class PieceEncoder(dict):
     def __missing__(self, word: str) -> tuple[int, ...]:
         ids = self.earlier.get(word)
         if ids is None:
-            first, *others = self.parts(word)
+            first, *others = (word,) if word.isalpha() else self.parts(word)
             ids = sum(map(self._inner, others), self[first]) if others else self._scan(" " + word)
         if len(word) <= KNOWN_LENGTH:
             if len(self) >= KNOWN_WORDS:

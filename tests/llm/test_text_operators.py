@@ -79,6 +79,14 @@ def test_codec_equals_the_library(spark, texts):
         assert encoder.decode(ids) == library.decode(ids)
 
 
+def test_codec_tries_only_pieces_longer_than_a_character():
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb") as file:
+        encoder = sentencepiece_codec.PieceEncoder(file.read())
+    text = "the nation xqzj été, 日本 12"
+    assert encoder.encode(text) == encoder.library.encode(text)
+    assert encoder.fits and all(len(encoder.text[pair % sentencepiece_codec._PAIR]) > 1 for pair in encoder.fits)
+
+
 def test_near_duplicates_equal_brute_force(spark, texts):
     r = random.Random(3)
     base = [" ".join(f"w{r.randrange(900)}" for _ in range(80)) for _ in range(6)]
