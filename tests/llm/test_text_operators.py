@@ -214,6 +214,25 @@ def test_perplexity_rejects_noise_and_keeps_prose(spark):
     assert found.kept[:300].all() and not found.kept[300:].any()
 
 
+def test_perplexity_tells_letters_of_every_script_apart(spark):
+    r = random.Random(8)
+    syllables = ["ва", "где", "ми", "ли", "ежик", "за", "бал", "де"]
+    prose = [" ".join("".join(r.choices(syllables, k=r.randint(1, 4))) for _ in range(r.randint(60, 300))) for _ in range(205)]
+    odd = ["".join(c if c == " " else chr(ord(c) + 3) for c in text) for text in prose[200:]]
+    found = perplexity_rules.apply_quality_rules(_docs(spark, prose[:200] + odd)).toPandas().set_index("id").sort_index()
+    assert found.kept[:200].all() and not found.kept[200:].any()
+
+
+def test_language_models_know_every_five_gram(spark):
+    texts = ["Été 12, été 34", "ÉTÉ 12", "日本 #1", "", None, "Été 12, été 34"]
+    docs = spark.createDataFrame([(lang, text) for text in texts for lang in ("fr", None)], "lang string, text string")
+    grams = {(b"\0" * 4 + data)[i:i + 5] for data in ((text or "").encode() for text in texts) for i in range(len(data))}
+    found = perplexity_rules.language_models(docs).toPandas()
+    languages = found.groupby(found.code // 2 ** 40).code.apply(lambda codes: {(c % 2 ** 40).to_bytes(5, "big") for c in codes})
+    assert len(found) == 2 * len(grams) and list(languages) == [grams, grams]
+    assert (found.bits0 > 0).all() and (found.bits1 > 0).all()
+
+
 def test_classifier_on_held_out_rows(spark):
     r = random.Random(7)
     def text(good):
